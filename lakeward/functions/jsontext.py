@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from lakeward._executor import ship_module
+
+ship_module(__name__)
+
 JSON_WHITESPACE = " \t\n\r"
 
 # Outcome of inspecting one text: does a JSON value start it, is that value an
@@ -111,20 +115,38 @@ def inspect_json(df: DataFrame, text_col: str, out_col: str = "inspection") -> D
 # fraction and other numbers in shortest round-trip form.
 
 def _number(value) -> str:
+    """A JSON number in the shortest form that reads back as the same value.
+
+    Integers print exactly; floats with an integral value print without a
+    fraction; other floats use the shortest round-trip digits, in fixed
+    notation for exponents from -6 to 20 and exponential notation beyond.
+    """
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, int):
         return str(value)
     if math.isnan(value) or math.isinf(value):
         return "null"
-    if value == int(value) and abs(value) < 1e21:
-        return str(int(value))
-    text = repr(value)
-    if "e" in text:
-        mantissa, exponent = text.split("e")
-        sign = "-" if exponent.startswith("-") else "+"
-        text = f"{mantissa}e{sign}{exponent.lstrip('+-').lstrip('0') or '0'}"
-    return text
+    if value == 0:
+        return "0"
+    sign = "-" if value < 0 else ""
+    digits_text, _, exp_text = repr(abs(value)).partition("e")
+    exp = int(exp_text) if exp_text else 0
+    whole, _, frac = digits_text.partition(".")
+    digits = (whole + frac).lstrip("0")
+    # value = 0.digits * 10**point
+    point = len(whole.lstrip("0")) + exp if whole.strip("0") else exp - (len(frac) - len(frac.lstrip("0")))
+    digits = digits.rstrip("0") or "0"
+    k = len(digits)
+    if k <= point <= 21:
+        return sign + digits + "0" * (point - k)
+    if 0 < point <= 21:
+        return sign + digits[:point] + "." + digits[point:]
+    if -6 < point <= 0:
+        return sign + "0." + "0" * (-point) + digits
+    e = point - 1
+    mantissa = digits[0] + ("." + digits[1:] if k > 1 else "")
+    return f"{sign}{mantissa}e{'+' if e > 0 else '-'}{abs(e)}"
 
 
 def _pretty(value, indent: str, out: list) -> None:

@@ -82,4 +82,4 @@ def append_ingestion_log(spark: SparkSession, tables_dir: str,
     last_id = t.ingestion_log.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     mode_col = F.lit(mode) if mode else F.col("run_path")
     changes = changes.join(runs.select("run_id", "run_path"), "run_id", "left")
-    return mg.log_rows(changes, now, mode_col, runs.select("run_id", "run_tag"), last_id)
+    return mg.log_rows(changes, mode_col, runs.select("run_id", "run_tag"), last_id)

@@ -28,7 +28,10 @@ ENTITY_COLUMNS = ["entity_id", "name", "generation", "primary_type", "secondary_
                   "created_at"]
 
 
-def ts(value: dt.datetime) -> Column:
+def ts(value) -> Column:
+    """A timestamp column from a datetime, or the column itself."""
+    if isinstance(value, Column):
+        return value
     return F.lit(value).cast("timestamp")
 
 
@@ -197,23 +200,25 @@ def assign_file_ids(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     return old.unionByName(fresh)
 
 
-def merge_changes(catalog: DataFrame, incoming: DataFrame, now: dt.datetime) -> DataFrame:
+def merge_changes(catalog: DataFrame, incoming: DataFrame, now) -> DataFrame:
     """The catalog rows the incoming rows produce, as they will be stored.
 
     One row per (incoming row, matching catalog row); a key held by two file
     ids yields two rows.  Columns: the 15 catalog columns as stored after the
     merge, ``inserted``, the incoming ``in_entity_id``/``in_file_name`` and
-    ``run_id``.  Incoming rows must already be free of repeated keys.
+    ``run_id``.  Incoming rows must already be free of repeated keys.  ``now``
+    is a datetime, or a column of ``incoming`` for a per-run clock.
     """
     current = catalog.select(*KEY, *[F.col(c).alias(f"cur_{c}") for c in KEPT])
+    clock = now if isinstance(now, Column) else ts(now)
     inc = incoming.select("run_id", *KEY, "entity_id", "file_name", "file_type", "mime_type",
-                          *REPLACED)
+                          *REPLACED, clock.alias("_now"))
     joined = inc.join(current, KEY, "left")
     matched = F.col("cur_file_id").isNotNull()
     new_ids = assign_file_ids(inc, catalog).filter(~F.col("existing")) \
         .select(*KEY, F.col("file_id").alias("new_file_id"))
     joined = joined.join(new_ids, KEY, "left")
-    now_c = ts(now)
+    now_c = F.col("_now")
     return joined.select(
         F.when(matched, F.col("cur_file_id")).otherwise(F.col("new_file_id")).alias("file_id"),
         F.when(matched, F.col("cur_entity_id")).otherwise(F.col("entity_id")).alias("entity_id"),
@@ -276,10 +281,10 @@ def apply_defaults(df: DataFrame, now: dt.datetime,
     return df.withColumns(missing) if missing else df
 
 
-def log_rows(changes: DataFrame, now: dt.datetime, mode: Column | str,
-             run_tags: DataFrame, last_id: Column,
+def log_rows(changes: DataFrame, mode: Column | str, run_tags: DataFrame, last_id: Column,
              layout: config.Layout = config.DEFAULT_LAYOUT) -> DataFrame:
-    """One audit row per change, numbered above ``last_id``.
+    """One audit row per change, numbered above ``last_id``, stamped with the
+    change's registration time.
 
     ``mode`` is 'batch' (entity and file name as stored, message by stored
     file type) or 'api' (incoming entity and file name, the workflow message),
@@ -293,14 +298,14 @@ def log_rows(changes: DataFrame, now: dt.datetime, mode: Column | str,
         F.when(api, F.col("in_entity_id")).otherwise(F.col("entity_id")).alias("entity_id"),
         F.when(api, F.col("in_file_name")).otherwise(F.col("file_name")).alias("file_name"),
         *KEY,
-        ts(now).alias("processed_at"),
+        F.col("ingested_at").alias("processed_at"),
         F.when(api, F.lit(layout.api_source)).otherwise(F.lit(layout.batch_log_source))
         .alias("source"),
         F.lit("success").alias("status"),
         F.when(api, F.lit(layout.api_log_message)).otherwise(C.log_message("file_type", layout))
         .alias("message"),
         "size_bytes", "checksum_sha256", F.col("run_tag").alias("workflow_run_id"),
-        ts(now).alias("created_at"), "run_id")
+        F.col("ingested_at").alias("created_at"), "run_id")
     numbered = sequential_ids(rows, ["run_id", "file_id", "bucket_name", "object_key"],
                               last_id, "log_id")
     return numbered.select("log_id", "file_id", "entity_id", "file_name", *KEY, "processed_at",

@@ -18,13 +18,12 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="lakeward-tests-")
+    extra = {"spark.driver.memory": "4g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        extra["spark.checkpoint.dir"] = os.path.join(scratch, "checkpoints")
     session = build_session("local[4]", app_name="lakeward-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and \
-            not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
