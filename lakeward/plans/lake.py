@@ -72,7 +72,8 @@ class Lake:
         if not path_exists(self.spark, path):
             return None
         return self.spark.read.schema(
-            "commit long, catalog long, entities long, log boolean, runs boolean").json(path)
+            "commit long, catalog long, entities long, log boolean, runs boolean, "
+            "extras array<string>").json(path)
 
     def _markers(self) -> list:
         commits = self.commits()
@@ -128,10 +129,29 @@ class Lake:
         return appended if appended is not None else self.spark.createDataFrame([], schema)
 
     # -- publishing -------------------------------------------------------
+    def extra(self, name: str, schema) -> DataFrame:
+        """Union of the ``name`` tables written by every commit that has one."""
+        done = [m.commit for m in self._markers() if m.extras and name in m.extras]
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            *[f"{self.meta}/{name}/commit={c}" for c in done])
+
+    def appended_extra(self, name: str, commit: int, schema) -> DataFrame:
+        """The ``name`` table of one commit."""
+        return self.spark.read.schema(schema).parquet(f"{self.meta}/{name}/commit={commit}")
+
     def publish(self, catalog: DataFrame | None = None, log_rows: DataFrame | None = None,
-                entities: DataFrame | None = None, runs: DataFrame | None = None) -> int:
-        """Write the given outputs to fresh paths, then the commit marker."""
+                entities: DataFrame | None = None, runs: DataFrame | None = None,
+                extras: dict | None = None) -> int:
+        """Write the given outputs to fresh paths, then the commit marker.
+
+        ``extras`` are further tables (name -> DataFrame) that become visible
+        with this commit and no earlier, such as the results of a job.
+        """
         n = self.latest() + 1
+        for name, df in (extras or {}).items():
+            df.write.mode("errorifexists").parquet(f"{self.meta}/{name}/commit={n}")
         if catalog is not None:
             catalog.select(*schemas.CATALOG_FILES.fieldNames()).write.mode("errorifexists") \
                 .parquet(f"{self.meta}/catalog/v={n}")
@@ -146,8 +166,8 @@ class Lake:
                 .parquet(f"{self.meta}/runs/commit={n}")
         marker = self.spark.createDataFrame(
             [(n if catalog is not None else None, n if entities is not None else None,
-              log_rows is not None, runs is not None)],
-            "catalog long, entities long, log boolean, runs boolean")
+              log_rows is not None, runs is not None, sorted(extras or {}))],
+            "catalog long, entities long, log boolean, runs boolean, extras array<string>")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.meta}/commits/commit={n}")
         return n
 
