@@ -25,13 +25,13 @@ def file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_ingested_files(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The 15 files ingested last, with entity, location, size and checksum prefix."""
     t = Tables(spark, tables_dir)
-    return cat.latest_ingested_files(cat.file_catalog(t.catalog_files, t.entities), k)
+    return cat.latest_ingested_files(t.catalog_files, t.entities, k)
 
 
 def latest_created_files(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The 10 files first catalogued most recently."""
     t = Tables(spark, tables_dir)
-    return cat.latest_created_files(cat.file_catalog(t.catalog_files, t.entities), k)
+    return cat.latest_created_files(t.catalog_files, t.entities, k)
 
 
 def entity_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,17 +48,37 @@ def _top_k(catalog: DataFrame, time_col: str, k: int, columns: list) -> DataFram
     return ranked.select("rank", *columns)
 
 
-def latest_ingested_files(catalog: DataFrame, k: int = 15) -> DataFrame:
+def top_catalogued(files: DataFrame, entities: DataFrame, time_col: str, k: int) -> DataFrame:
+    """The file catalog rows (files joined to entities) holding the k newest ``time_col``.
+
+    Equal to taking the top k of ``file_catalog``, without joining the whole
+    catalog: the newest K files are taken with a per-partition top-K (no
+    shuffle), only those K rows are joined to their entities, and K doubles
+    while too few of them have an entity.
+    """
+    order = [F.col(time_col).desc(), F.col("bucket_name").asc(), F.col("object_key").asc(),
+             F.col("file_id").asc()]
+    take = 2 * k
+    while True:
+        head = files.orderBy(*order).limit(take)
+        joined = file_catalog(head, entities)
+        if joined.count() >= k or head.count() < take:
+            return joined
+        take *= 4
+
+
+def latest_ingested_files(files: DataFrame, entities: DataFrame, k: int = 15) -> DataFrame:
     """The k most recently ingested files, newest first."""
-    cat = catalog.withColumn("checksum_prefix", C.checksum_prefix("checksum_sha256"))
+    cat = top_catalogued(files, entities, "ingested_at", k).withColumn(
+        "checksum_prefix", C.checksum_prefix("checksum_sha256"))
     return _top_k(cat, "ingested_at", k,
                   ["entity_id", "entity_name", "bucket_name", "object_key", "file_type",
                    "size_bytes", "checksum_prefix", "internal_url"])
 
 
-def latest_created_files(catalog: DataFrame, k: int = 10) -> DataFrame:
+def latest_created_files(files: DataFrame, entities: DataFrame, k: int = 10) -> DataFrame:
     """The k files first catalogued most recently; a re-ingest does not move a file up."""
-    return _top_k(catalog, "created_at", k,
+    return _top_k(top_catalogued(files, entities, "created_at", k), "created_at", k,
                   ["entity_id", "entity_name", "bucket_name", "object_key", "file_type",
                    "size_bytes", "internal_url"])
 

@@ -73,7 +73,13 @@ def _collisions(entities: DataFrame, rows: DataFrame, status: DataFrame) -> Data
     floor = F.struct(F.lit(dt.datetime(1, 1, 1)).cast("timestamp").alias("batch_ts"),
                      F.lit("").alias("batch_id"))
     applied = rows.join(status.filter("applied").select("batch_id"), "batch_id", "left_semi")
-    versions = (entities.select("entity_id", "name", floor.alias("ord"))
+    # Only names some update carries can collide: the rest of the table is
+    # never joined, so a round costs a pass over the updates, not the entities.
+    names = rows.select("name").distinct()
+    touched = (entities.select("entity_id", "name").join(names, "name", "left_semi")
+               .select("entity_id").distinct())
+    versions = (entities.join(touched, "entity_id", "left_semi")
+                .select("entity_id", "name", floor.alias("ord"))
                 .unionByName(applied.select("entity_id", "name", "ord")))
     per_entity = Window.partitionBy("entity_id").orderBy("ord")
     versions = versions.withColumn("next_ord", F.lead("ord").over(per_entity))
@@ -177,6 +183,15 @@ def without_repeated_keys(incoming: DataFrame, unit: str = "run_id") -> DataFram
     return incoming.join(bad, unit, "left_anti")
 
 
+def rows_for_keys(catalog: DataFrame, keys: DataFrame) -> DataFrame:
+    """The catalog rows at the given locations.
+
+    A semi-join whose build side is the (usually small) key set, so the
+    catalog is scanned once and never shuffled for a merge of a few runs.
+    """
+    return catalog.join(keys.select(*KEY).distinct(), KEY, "left_semi")
+
+
 def assign_file_ids(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """(bucket, key, file_id, existing) for distinct keys.
 
@@ -186,11 +201,13 @@ def assign_file_ids(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     re-derived with a salt.
     """
     distinct = keys.select(*KEY).distinct()
-    stored = catalog.groupBy(*KEY).agg(F.min("file_id").alias("stored_id"))
+    stored = (rows_for_keys(catalog, distinct).groupBy(*KEY)
+              .agg(F.min("file_id").alias("stored_id")))
     joined = distinct.join(stored, KEY, "left")
     fresh = joined.filter(F.col("stored_id").isNull()).select(
         *KEY, C.assign_file_id("bucket_name", "object_key").alias("file_id"))
-    taken = catalog.select("file_id").distinct().withColumn("_taken", F.lit(True))
+    taken = (catalog.select("file_id").join(fresh.select("file_id"), "file_id", "left_semi")
+             .distinct().withColumn("_taken", F.lit(True)))
     fresh = (fresh.join(taken, "file_id", "left")
              .select(*KEY, F.when(F.col("_taken").isNull(), F.col("file_id"))
                      .otherwise(C.assign_file_id("bucket_name", "object_key", F.lit(1)))
@@ -266,6 +283,7 @@ def touch_updated_at(catalog: DataFrame, incoming: DataFrame, now: dt.datetime)
     """updated_at = now for every catalog row whose key a successful merge touches."""
     keys = without_repeated_keys(incoming).select(*KEY).distinct() \
         .withColumn("_touched", F.lit(True))
+    # A left join keeps every catalog row; the key set is the small side.
     return (catalog.join(keys, KEY, "left")
             .select("file_id",
                     F.when(F.col("_touched"), ts(now)).otherwise(F.col("updated_at"))

@@ -84,7 +84,10 @@ def resume_stopped_runs(lake: Lake, runs: DataFrame, candidates: DataFrame,
                .join(candidates.select("run_id").distinct(), "run_id", "left_semi")
                .select("run_id", "run_tag", F.col("path").alias("run_path")))
     cands = candidates.join(stopped.select("run_id"), "run_id", "left_semi")
-    actual = obj.inventory(objects).select("bucket_name", "object_key",
+    # Only the objects the candidates name are read and hashed.
+    named = objects.join(cands.select("bucket_name", "object_key").distinct(),
+                         ["bucket_name", "object_key"], "left_semi")
+    actual = obj.inventory(named).select("bucket_name", "object_key",
                                            F.col("size_bytes").alias("_size"),
                                            F.col("checksum_sha256").alias("_sum"),
                                            F.lit(True).alias("_present"))
@@ -99,8 +102,12 @@ def resume_stopped_runs(lake: Lake, runs: DataFrame, candidates: DataFrame,
     flags = q.candidate_rule_flags(cands, entities).join(
         checked.select("candidate_id", (missing | differs).alias("bad_extra")), "candidate_id")
     verdicts = run_verdicts(flags).checkpoint()
-    registered_before = (log.select(F.col("workflow_run_id").alias("run_tag"), "bucket_name",
-                                    "object_key").distinct())
+    wanted = cands.join(stopped.select("run_id", "run_tag"), "run_id") \
+        .select(F.col("run_tag").alias("workflow_run_id"), "bucket_name", "object_key")
+    registered_before = (log.join(wanted.distinct(),
+                                  ["workflow_run_id", "bucket_name", "object_key"], "left_semi")
+                         .select(F.col("workflow_run_id").alias("run_tag"), "bucket_name",
+                                 "object_key").distinct())
     todo = (cands.join(verdicts.filter("committed").select("run_id"), "run_id", "left_semi")
             .join(stopped, "run_id")
             .join(registered_before, ["run_tag", "bucket_name", "object_key"], "left_anti"))
