@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward import config
+from lakeward.operators.numbering import rank_and_previous
 
 LOG_COLUMNS = ["log_id", "file_id", "entity_id", "file_name", "bucket_name", "object_key",
                "processed_at", "source", "status", "message", "size_bytes", "checksum_sha256",
@@ -56,14 +57,25 @@ def latest_log_entries(log: DataFrame, k: int = 15) -> DataFrame:
     return top_distinct(log.select(*cols), "log_id", k)
 
 
+# Width of the time slices one window partition of a file's history covers.
+HISTORY_SPAN_MICROS = 24 * 3600 * 1_000_000
+
+
 def file_history(log: DataFrame) -> DataFrame:
-    """Every file's audit trail in order, with checksum changes between events."""
+    """Every file's audit trail in order, with checksum changes between events.
+
+    A file's events are numbered and compared with their predecessor day by
+    day: each (file, day) is one window partition, and the last checksum of
+    each day is carried to the next through a small per-day table, so even a
+    file holding a large share of the log is spread over many tasks.
+    """
     rows = distinct_log(log).select("log_id", "bucket_name", "object_key", "status",
                                     "processed_at", "checksum_sha256")
-    trail = Window.partitionBy("bucket_name", "object_key").orderBy("processed_at", "log_id")
-    prev = F.lag("checksum_sha256").over(trail)
-    seq = F.row_number().over(trail)
-    return (rows.withColumn("seq", seq.cast("int")).withColumn("prev_checksum", prev)
+    rows = rows.withColumn("_t", F.unix_micros("processed_at"))
+    ranked = rank_and_previous(rows, ["bucket_name", "object_key"], ["_t", "log_id"],
+                               "checksum_sha256", "seq", "prev_checksum",
+                               HISTORY_SPAN_MICROS)
+    return (ranked.withColumn("seq", F.col("seq").cast("int"))
             .withColumn("changed", F.when(F.col("seq") == 1, F.lit(False))
                         .otherwise(~F.col("checksum_sha256").eqNullSafe(F.col("prev_checksum"))))
             .select("log_id", "bucket_name", "object_key", "seq", "status", "processed_at",

@@ -172,3 +172,19 @@ def test_dense_rank_within_matches_a_plain_window(spark):
     got = dense_rank_within(df, "g", ["o", "id"], "pos", span=64)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o", "id")))
     assert got.select("g", "id", "pos").exceptAll(want.select("g", "id", "pos")).count() == 0
+
+
+def test_rank_and_previous_matches_plain_windows(spark):
+    from pyspark.sql import Window
+    from lakeward.operators.numbering import rank_and_previous
+    df = spark.range(0, 4000).select(
+        (F.col("id") % 2).alias("g1"), F.lit("x").alias("g2"),
+        ((F.col("id") * 7919) % 5003).alias("o"), "id",
+        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string"))
+        .alias("v"))
+    got = rank_and_previous(df, ["g1", "g2"], ["o", "id"], "v", "pos", "prev", span=50)
+    w = Window.partitionBy("g1", "g2").orderBy("o", "id")
+    want = df.withColumn("pos", F.row_number().over(w)).withColumn("prev", F.lag("v").over(w))
+    cols = ["g1", "id", "pos", "prev"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == 4000
