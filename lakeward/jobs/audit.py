@@ -10,9 +10,20 @@ from lakeward.operators import audit as au
 from lakeward.operators.numbering import sequential_ids
 
 
-def dedupe_ingestion_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log with rows appended twice reduced to one, with their copy count."""
-    return au.dedupe_ingestion_log(Tables(spark, tables_dir).ingestion_log)
+def dedupe_ingestion_log(spark: SparkSession, tables_dir: str,
+                         lake_root: str | None = None) -> DataFrame:
+    """The log with rows appended twice reduced to one, with their copy count.
+
+    The de-duplicated log is published as the lake's log snapshot, which
+    replaces the stored log for every later reader.
+    """
+    from lakeward import schemas
+    from lakeward.plans.lake import Lake
+    from lakeward.session import fresh_path
+    lake = Lake(spark, lake_root or fresh_path(spark, "lake"), base=tables_dir)
+    deduped = au.dedupe_ingestion_log(lake.log()).checkpoint()
+    lake.publish(extras={"log_snapshot": deduped.select(*schemas.INGESTION_LOG.fieldNames())})
+    return deduped
 
 
 def latest_log_entries(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:

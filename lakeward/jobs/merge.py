@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from lakeward import config
 from lakeward.jobs._tables import Tables
 from lakeward.operators import merge as mg
+from lakeward.plans.lake import Lake
+from lakeward.session import fresh_path
 from lakeward.sources.records import scan_delimited_records
 
 
-def upsert_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The entity table after every update batch, applied in order."""
+def _lake(spark: SparkSession, tables_dir: str, lake_root: str | None) -> Lake:
+    """The lake a merge publishes into: ``lake_root``, or a fresh one over the tables."""
+    return Lake(spark, lake_root or fresh_path(spark, "lake"), base=tables_dir)
+
+
+def upsert_entities(spark: SparkSession, tables_dir: str,
+                    lake_root: str | None = None) -> DataFrame:
+    """The entity table after every update batch, applied in order, published
+    as the lake's new entity table."""
     t = Tables(spark, tables_dir)
-    return mg.upsert_entities(t.entities, t.entity_updates)
+    lake = _lake(spark, tables_dir, lake_root)
+    lake.publish(entities=mg.upsert_entities(lake.entities(), t.entity_updates))
+    return lake.entities()
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +45,12 @@ def register_entities_from_records(spark: SparkSession, tables_dir: str,
 
 
 def upsert_files(spark: SparkSession, tables_dir: str,
-                 now: dt.datetime = config.DEFAULT_NOW) -> DataFrame:
-    """The catalog after merging the latest candidate run."""
+                 now: dt.datetime = config.DEFAULT_NOW, lake_root: str | None = None) -> DataFrame:
+    """The catalog after merging the latest candidate run, published as a new snapshot."""
     t = Tables(spark, tables_dir)
-    return mg.upsert_files(t.catalog_files, mg.latest_run(t.candidate_files), now)
+    lake = _lake(spark, tables_dir, lake_root)
+    lake.publish(catalog=mg.upsert_files(lake.catalog(), mg.latest_run(t.candidate_files), now))
+    return lake.catalog()
 
 
 def upsert_returning(spark: SparkSession, tables_dir: str,
@@ -70,8 +83,9 @@ def assign_file_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_ingestion_log(spark: SparkSession, tables_dir: str,
                          now: dt.datetime = config.DEFAULT_NOW,
-                         mode: str | None = None) -> DataFrame:
-    """The audit rows the merge of the latest candidate run appends.
+                         mode: str | None = None, lake_root: str | None = None) -> DataFrame:
+    """The audit rows the merge of the latest candidate run appends, published
+    as a new log partition (earlier rows are never rewritten).
 
     ``mode`` is 'batch' or 'api'; by default the run's own path decides.
     """
@@ -82,4 +96,7 @@ def append_ingestion_log(spark: SparkSession, tables_dir: str,
     last_id = t.ingestion_log.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     mode_col = F.lit(mode) if mode else F.col("run_path")
     changes = changes.join(runs.select("run_id", "run_path"), "run_id", "left")
-    return mg.log_rows(changes, mode_col, runs.select("run_id", "run_tag"), last_id)
+    rows = mg.log_rows(changes, mode_col, runs.select("run_id", "run_tag"), last_id)
+    lake = _lake(spark, tables_dir, lake_root)
+    lake.publish(log_rows=rows)
+    return lake.appended_log(lake.latest())

@@ -105,14 +105,24 @@ class Lake:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def log(self) -> DataFrame:
-        """The base log followed by every committed append."""
+        """The latest log snapshot (or the base log) followed by every later append.
+
+        A commit with a ``log_snapshot`` extra rewrites the log as a whole,
+        for example without the copies of rows appended twice.
+        """
+        markers = self._markers()
+        rewrites = [m.commit for m in markers if m.extras and "log_snapshot" in m.extras]
+        since = rewrites[-1] if rewrites else 0
         parts = []
-        if self.base:
+        if rewrites:
+            parts.append(self.appended_extra("log_snapshot", since, schemas.INGESTION_LOG))
+        elif self.base:
             parts.append(read_table(self.spark, self.base, "ingestion_log")
                          .select(*schemas.INGESTION_LOG.fieldNames()))
-        appended = self._appended("log", "log", schemas.INGESTION_LOG)
-        if appended is not None:
-            parts.append(appended)
+        done = [m.commit for m in markers if m.log and m.commit > since]
+        if done:
+            parts.append(self.spark.read.schema(schemas.INGESTION_LOG).parquet(
+                *[f"{self.meta}/log/commit={c}" for c in done]))
         if not parts:
             return self.spark.createDataFrame([], schemas.INGESTION_LOG)
         return reduce(lambda a, b: a.unionByName(b), parts)
