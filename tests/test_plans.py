@@ -124,3 +124,35 @@ def test_api_ingest_receipts(spark):
     assert got and len({r.run_id for r in got}) == len(got)
     assert all(r.log_id > last and r.status == "success" for r in got)
     assert len({r.log_id for r in got}) == len(got)
+
+
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
+def test_runs_sharing_keys_each_register_once(spark):
+    t = Tables(spark, odd())
+    lake = Lake(spark, fresh_root(), base=odd())
+    out = batch.ingest_batch_run(lake, t.record_lines, t.ingest_runs, t.lake_zones).cache()
+    keys = out.groupBy("run_id", "position").count()
+    assert out.count() > 0 and keys.filter("count > 1").count() == 0
+    shared = (out.groupBy("bucket_name", "object_key").agg(F.count_distinct("run_id").alias("runs"))
+              .filter("runs > 1").limit(5).collect())
+    assert shared
+    for r in shared:
+        stored = out.filter((F.col("bucket_name") == r.bucket_name)
+                            & (F.col("object_key") == r.object_key)).collect()
+        with open(os.path.join(lake.root, r.bucket_name, r.object_key), "rb") as fh:
+            digest = hashlib.sha256(fh.read()).hexdigest()
+        assert {s.checksum_sha256 for s in stored} == {digest}
+
+
+def test_last_writes_keeps_the_last_run_per_key(spark):
+    rows = [(1, "b", "k1", bytearray(b"one")), (2, "b", "k1", bytearray(b"two")),
+            (3, "b", "k1", bytearray(b"three")), (1, "b", "k2", bytearray(b"solo")),
+            (2, "c", "k1", bytearray(b"other"))]
+    items = spark.createDataFrame(rows, "run_id bigint, bucket_name string, object_key string, "
+                                        "content binary")
+    got = sorted((r.bucket_name, r.object_key, bytes(r.content))
+                 for r in register.last_writes(items).collect())
+    assert got == [("b", "k1", b"three"), ("b", "k2", b"solo"), ("c", "k1", b"other")]

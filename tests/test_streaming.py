@@ -1,4 +1,4 @@
-"""Streaming audit totals: late rows count, copies do not, restarts resume."""
+"""Streaming: audit totals where late rows count and copies do not, and first-arrival staging."""
 
 import datetime as dt
 import tempfile
@@ -35,3 +35,17 @@ def test_stream_totals_equal_batch_totals_across_a_restart(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     one = {r.run_id: r for r in got.collect()}
     assert (one[1].succeeded, one[1].skipped, one[1].files, one[1].bytes) == (3, 1, 2, 30)
+
+
+def test_first_arrivals_are_staged_once_and_batches_replay(spark):
+    import os
+    from lakeward.streaming.staging import stage_first_arrivals, staged
+    schema = "k bigint, v string"
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema)
+    second = spark.createDataFrame([(2, "b"), (3, "c"), (3, "c")], schema)
+    stage_first_arrivals(first, path, 0, "k", schema)
+    stage_first_arrivals(second, path, 1, "k", schema)
+    stage_first_arrivals(second, path, 1, "k", schema)
+    got = sorted(tuple(r) for r in staged(spark, path, schema).collect())
+    assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
