@@ -44,6 +44,10 @@ REPORT_TYPE = "multi_entity_ingestion_summary"
 RAW_DOCUMENT_SOURCE = "local-api-shape"
 
 # Default registration clock: after every run and late log row of the lake.
+# Largest key set (rows of bucket, key and a run id, about 150 bytes each)
+# that a job broadcasts after counting it; larger sets are sort-merge joined.
+BROADCAST_MAX_KEYS = 200_000
+
 DEFAULT_NOW = dt.datetime(2026, 7, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
