@@ -1,7 +1,7 @@
 """Benchmark decontamination by question templates.
 
 A word of a text becomes a template token: a number, a unit after a number, a
-capitalised name, or else the word itself in lower case without its outer
+word with capital letters, or else the word itself in lower case without its outer
 punctuation.  Documents that share template windows with a benchmark item are
 candidates; the values behind the placeholders must then correspond one to one
 over the whole match.  So a question is found again with other numbers and
@@ -22,24 +22,27 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
          "°c", "°f", "k", "v", "w", "kw", "kwh", "j", "n", "pa", "hz", "mph", "km/h", "$", "€", "£", "ft", "in", "lb",
          "oz", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "meters", "metres", "miles",
          "dollars", "euros", "percent")
+PUNCTUATION = ".,;:!?()[]{}<>\"'`*_~#&@|/\\-–—…«»„“”‘’¿¡"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 
 def _words(text: Column) -> Column:
     """Words without outer punctuation; a unit written onto its number is a word of its own."""
-    apart = F.regexp_replace(text, r"(?<![\p{L}\p{N}])([0-9][0-9.,]*)(?=[\p{L}%°$€£])", "$1 ")
-    bare = F.regexp_replace(apart, r"(?<![^\s])[\p{P}&&[^%]]+|[\p{P}&&[^%]]+(?![^\s])", " ")
-    return F.filter(F.split(bare, r"\s+"), lambda w: w != "")
+    apart = F.when(text.rlike("[0-9]"), F.regexp_replace(
+        text, r"(?<![\p{L}\p{N}])([0-9][0-9.,]*)(?=[\p{L}%°$€£])", "$1 ")).otherwise(text)
+    return F.filter(F.transform(F.split(apart, r"\s+"), lambda w: F.btrim(w, F.lit(PUNCTUATION))), lambda w: w != "")
+
+
+def _is_number(word: Column) -> Column:
+    return (word >= "0") & (word < ":") & word.rlike("^[0-9][0-9.,]*$")
 
 
 def _tokens(words: str) -> Column:
     def token(word: Column, i: Column) -> Column:
-        before, first = F.get(words, i - 1), F.substr(word, F.lit(1), F.lit(1))
         low = F.lower(word)
-        number = first.between("0", "9") & word.rlike("^[0-9][0-9.,]*$")
-        return (F.when(number, NUMBER)
-                .when(before.rlike("^[0-9][0-9.,]*$") & low.isin(*UNITS), UNIT)
-                .when(first != F.substr(low, F.lit(1), F.lit(1)), NAME).otherwise(low))
+        return (F.when(_is_number(word), NUMBER)
+                .when(low.isin(*UNITS) & _is_number(F.get(words, i - 1)), UNIT)
+                .when(low != word, NAME).otherwise(low))
     return F.transform(words, token)
 
 

@@ -6,15 +6,20 @@ page or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import chat, decontaminate, pii, urls
+from lakeward.llm import chat, decontaminate, near_duplicates, pieces, pii, quality, urls
 from lakeward.session import ensure_checkpoint_dir
 
 HOST_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
               ("block", "net/es/"), ("block", "net/fr/")]
 
+PIECE_MODEL = "piece_bpe_32k.model"
+MIN_QUALITY = 0.3
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
@@ -54,3 +59,29 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share of it found."""
     return decontaminate.find_contamination(
         _read(spark, tables_dir, "documents").select("doc_id", "text"), _read(spark, tables_dir, "benchmark"))
+
+
+def id_remainder(parts: int) -> Column:
+    """A document's place among ``parts`` folds: the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned without the fifth of ids held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.learn_quality(docs, _read(spark, tables_dir, "labels").where(id_remainder(5) != 0))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (id_remainder(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as subword pieces, and whether they give its text back."""
+    codec = pieces.PieceCodec.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return pieces.encode_documents(_read(spark, tables_dir, "documents"), codec)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether it is the one to keep."""
+    found = near_duplicates.group_near_duplicates(_read(spark, tables_dir, "documents"), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
