@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import chat, decontaminate, near_duplicates, pieces, pii, quality, urls
+from lakeward.llm import chat, decontaminate, fingerprints, language_model, near_duplicates, pieces, pii, quality, repeats, urls
 from lakeward.session import ensure_checkpoint_dir
 
 HOST_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -85,3 +85,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document, and whether it is the one to keep."""
     found = near_duplicates.group_near_duplicates(_read(spark, tables_dir, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.compare_edited(_read(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned without the seventh of ids held out."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = id_remainder(7) == 2
+    return language_model.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of the rest."""
+    return repeats.remove_repeats(_read(spark, tables_dir, "documents")).drop("kept")
