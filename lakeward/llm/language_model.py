@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words with contexts of their own, and words whose counts every task holds.
-CONTEXT_WORDS, HELD_WORDS = 2047, 1_000_000
+CONTEXT_WORDS, HELD_WORDS = 2047, 1 << 18
 # Pair counts above this need no discount.
 RELIABLE = 7
 END = np.uint64(xxhash.xxh64_intdigest(b"end of text"))
@@ -103,7 +103,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counted = _count_words(training).checkpoint()
     n_train, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counted.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    top = counted.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow().to_pandas()
     top["word"] = top["word"].to_numpy(np.int64).view(np.uint64)
     frequent = top.head(CONTEXT_WORDS).sort_values("word")
     contexts = frequent["word"].to_numpy(np.uint64)
