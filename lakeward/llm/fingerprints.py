@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NAMES, LOWEST_LEVEL, LEVELS = 48, 2, 8
-_BATCH_CHARS = 2_000_000
+# Few enough that the arrays stay in the processor's cache.
+_BATCH_CHARS = 50_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -27,11 +28,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_PLACES = _mixed(np.arange(1, 1025, dtype=np.uint64))
+
+
 def _joined(names: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names and texts of the phrases that begin at ``starts``."""
     at = np.flatnonzero(starts)
-    place = (np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))).astype(np.uint64)
-    return _mixed(np.add.reduceat(_mixed(names + _mixed(place + np.uint64(1))), at)), text[at]
+    place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
+    return _mixed(np.add.reduceat(_mixed(names + _PLACES[place % len(_PLACES)]), at)), text[at]
 
 
 def _toss(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -92,7 +96,8 @@ def in_parts(texts: list[str]) -> list[np.ndarray]:
         part.append(text)
         size += len(text)
         if size >= _BATCH_CHARS:
-            out, part, size = out + fingerprints(part), [], 0
+            out += fingerprints(part)
+            part, size = [], 0
     return out + fingerprints(part)
 
 
