@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.session import fresh_path
+
 LENGTH, TRIGGER_BYTES = 200, 48
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_NAMES = np.random.default_rng(20240229).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,23 +90,33 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _table(doc_ids: list, sizes: list[int], **columns: list[np.ndarray]) -> pd.DataFrame:
+    """One frame of many documents' arrays, each document's id beside its rows."""
+    return pd.DataFrame({"doc_id": np.repeat(np.array(doc_ids, np.int64), sizes)} | {
+        name: np.concatenate(arrays) for name, arrays in columns.items()})
+
+
 def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        for doc_id, text in zip(rows["doc_id"], rows["text"]):
-            if len(data := _bytes(text)) >= LENGTH:
-                starts, sizes, triggers, names, twice = parse(data)
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts, "size": sizes,
-                                    "trigger": _signed(triggers), "phrase": _signed(names), "twice": twice})
+        found = [(doc_id, *parse(data)) for doc_id, text in zip(rows["doc_id"], rows["text"])
+                 if len(data := _bytes(text)) >= LENGTH]
+        if found:
+            doc_ids, starts, sizes, triggers, names, twice = (list(x) for x in zip(*found))
+            yield _table(doc_ids, [len(x) for x in starts], start=starts, size=sizes,
+                         trigger=[_signed(x) for x in triggers], phrase=[_signed(x) for x in names], twice=twice)
 
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        for doc_id, text, probes in zip(rows["doc_id"], rows["text"], rows["probes"]):
-            passages = _signed(rolling_hashes(_bytes(text), (LENGTH,))[0])
-            for p in probes:
-                at = np.arange(p["start"], p["start"] + p["size"])
-                yield pd.DataFrame({"doc_id": doc_id, "start": at, "trigger": p["trigger"], "passage": passages[at],
-                                    "phrases": p["phrases"]})
+        for start in range(0, len(rows), 500):
+            part, found = rows[start:start + 500], []
+            for doc_id, text, probes in zip(part["doc_id"], part["text"], part["probes"]):
+                passages = _signed(rolling_hashes(_bytes(text), (LENGTH,))[0])
+                for p in probes:
+                    at = np.arange(p["start"], p["start"] + p["size"])
+                    found.append((doc_id, at, np.full(len(at), p["trigger"]), passages[at], np.full(len(at), p["phrases"])))
+            doc_ids, places, triggers, hashed, phrases = (list(x) for x in zip(*found))
+            yield _table(doc_ids, [len(x) for x in places], start=places, trigger=triggers, passage=hashed, phrases=phrases)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,6 +135,13 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """The rows as a written table, which takes far less room than a checkpoint."""
+    path = fresh_path(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` of every document.
 
@@ -135,7 +154,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     phrases = docs.mapInPandas(_phrases, "doc_id long, start int, size int, trigger long, phrase long, twice boolean")
     shared = phrases.groupBy("trigger").agg(F.count("*").alias("n"),
         ((F.min("phrase") != F.max("phrase")) | F.max("twice")).alias("differ"))
-    found = phrases.drop("twice").join(shared.where("n > 1 or differ").drop("n"), "trigger").checkpoint()
+    found = phrases.drop("twice").join(shared.where("n > 1 or differ").drop("n"), "trigger")
+    found = _saved(found)
     counted = found.groupBy("trigger", "phrase").agg(
         F.count("*").alias("phrases"), F.min(F.struct("doc_id", "start", "size")).alias("example"),
         F.first("differ").alias("differ")).checkpoint()
@@ -143,7 +163,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     examples = counted.where("differ").groupBy(F.col("example.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("example.start", "example.size", "trigger", "phrases")).alias("probes"))
     passages = docs.join(examples, "doc_id").mapInPandas(
-        _passages, "doc_id long, start int, trigger long, passage long, phrases long").checkpoint()
+        _passages, "doc_id long, start int, trigger long, passage long, phrases long")
+    passages = _saved(passages)
     again = passages.groupBy("trigger", "passage").agg(F.sum("phrases").alias("n")).where("n > 1")
     # Phrases that occur again are removed whole, so single passages matter only in the others.
     single = passages.where("phrases = 1").join(again, ["trigger", "passage"], "left_semi").select("doc_id", "start", F.lit(1).alias("size"))
