@@ -72,14 +72,17 @@ def _count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
-    """Good-Turing factors for pair counts 0 to ``RELIABLE``, as Katz rescales them; 1 where counts are too few to tell."""
+    """Good-Turing factors for pair counts 0 to ``RELIABLE``, as Katz rescales them.
+
+    Where counts are too few to tell, half an occurrence is taken off instead.
+    """
     of = np.bincount(counts[(counts > 0) & (counts <= RELIABLE + 1)].astype(int), minlength=RELIABLE + 2).astype(float)
     r = np.arange(RELIABLE + 1)
     with np.errstate(all="ignore"):
         beyond = (RELIABLE + 1) * of[RELIABLE + 1] / of[1]
         found = ((r + 1) * of[1:] / (r * of[:-1]) - beyond) / (1 - beyond)
     good = np.isfinite(found) & (found > 0) & (found < 1)
-    return np.where(good, found, np.where(r == 1, 0.5, 1.0))
+    return np.where(good, found, 1 - 0.5 / np.maximum(r, 1))
 
 
 def back_off(counts: np.ndarray, single: np.ndarray) -> np.ndarray:
