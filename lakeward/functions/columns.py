@@ -38,8 +38,9 @@ def utf8_chars(content: ColumnOrName) -> Column:
 
 def run_stamp(ts: ColumnOrName) -> Column:
     """Compact UTC stamp ``yyyyMMddTHHmmssZ``; the fraction of a second is dropped."""
-    utc = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    return F.date_format(F.date_trunc("second", utc), "yyyyMMdd'T'HHmmss'Z'")
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(_col(ts)))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
+    return F.concat(F.translate(utc.cast("string"), " -:", "T"), F.lit("Z"))
 
 
 def internal_url(bucket: ColumnOrName, key: ColumnOrName) -> Column:
@@ -84,8 +85,8 @@ def json_string(text: ColumnOrName) -> Column:
 
 
 def xml_escape(text: ColumnOrName) -> Column:
-    """Escape ``& < > " '`` for XML text and attribute values."""
-    c = _col(text)
+    """Escape ``& < > " '`` for XML text and attribute values; characters XML forbids become U+FFFD."""
+    c = F.regexp_replace(_col(text), r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\ufffd")
     for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"),
                         ('"', "&quot;"), ("'", "&apos;")):
         c = F.replace(c, F.lit(raw), F.lit(entity))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from lakeward._executor import ship_module
 ship_module(__name__)
 
 JSON_WHITESPACE = " \t\n\r"
+# Digits of the largest number that is written out.
+MAX_DIGITS = 4000
 
 # Outcome of inspecting one text: does a JSON value start it, is that value an
 # object, does any object repeat a key, does anything but white space follow,
@@ -39,6 +42,26 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def _read_float(digits: str):
+    """A number with a fraction or exponent; one beyond a float's range stays exact, as an integer."""
+    value = float(digits)
+    if not math.isinf(value):
+        return value
+    exact = Decimal(digits)
+    if exact.adjusted() > MAX_DIGITS:
+        raise ValueError(f"number too large: {digits[:40]}")
+    return int(exact)
+
+
+def _quoted(text: str) -> str:
+    """A JSON string; half of a surrogate pair, which UTF-8 cannot hold, stays escaped."""
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        return json.dumps(text)
+    return json.dumps(text, ensure_ascii=False)
+
+
 def inspect_text(text):
     """Inspect one text; see ``INSPECTION`` for the fields."""
     if text is None:
@@ -54,7 +77,7 @@ def inspect_text(text):
             obj[key] = value
         return obj
 
-    decoder = json.JSONDecoder(object_pairs_hook=pairs_hook, parse_constant=_reject_constant)
+    decoder = json.JSONDecoder(object_pairs_hook=pairs_hook, parse_constant=_reject_constant, parse_float=_read_float)
     start = 0
     while start < len(text) and text[start] in JSON_WHITESPACE:
         start += 1
@@ -66,7 +89,11 @@ def inspect_text(text):
     is_object = isinstance(value, dict)
     numeric_id = (is_object and isinstance(value.get("id"), (int, float))
                   and not isinstance(value.get("id"), bool))
-    compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    try:
+        compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        compact.encode("utf-8")  # a lone surrogate is no text
+    except (ValueError, RecursionError):
+        return (False, False, False, False, False, None)
     return (True, is_object, bool(seen_duplicate), trailing, numeric_id, compact)
 
 
@@ -158,7 +185,7 @@ def _pretty(value, indent: str, out: list) -> None:
         out.append("{\n")
         items = list(value.items())
         for i, (key, item) in enumerate(items):
-            out.append(indent + step + json.dumps(key, ensure_ascii=False) + ": ")
+            out.append(indent + step + _quoted(key) + ": ")
             _pretty(item, indent + step, out)
             out.append(",\n" if i < len(items) - 1 else "\n")
         out.append(indent + "}")
@@ -175,7 +202,7 @@ def _pretty(value, indent: str, out: list) -> None:
     elif value is None:
         out.append("null")
     elif isinstance(value, str):
-        out.append(json.dumps(value, ensure_ascii=False))
+        out.append(_quoted(value))
     else:
         out.append(_number(value))
 
@@ -187,11 +214,11 @@ def pretty_json_text(text: str | None) -> str | None:
     if text.startswith("\ufeff"):
         text = text[1:]
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
+        value = json.loads(text, parse_constant=_reject_constant, parse_float=_read_float)
+        out: list = []
+        _pretty(value, "", out)
+    except (ValueError, RecursionError):
         return None
-    out: list = []
-    _pretty(value, "", out)
     return "".join(out)
 
 

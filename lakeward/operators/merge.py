@@ -96,7 +96,7 @@ def _collisions(entities: DataFrame, rows: DataFrame, status: DataFrame) -> Data
     return outside.unionByName(inside).distinct()
 
 
-def upsert_entities(entities: DataFrame, updates: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def upsert_entities(entities: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the update batches in order; a batch with a repeated id or a name
     collision applies nothing.
 
@@ -111,7 +111,7 @@ def upsert_entities(entities: DataFrame, updates: DataFrame, max_rounds: int = 1
     batches = _batch_order(updates)
     rows = updates.join(batches.select("batch_id", "ord", "batch_ts"), "batch_id")
     status = batches.select("batch_id", (~F.col("repeats")).alias("applied")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         failed = _collisions(entities, rows, status).withColumn("_collides", F.lit(True))
         nxt = (batches.join(failed, "batch_id", "left")
                .select("batch_id", (~F.col("repeats") & F.col("_collides").isNull())

@@ -44,7 +44,7 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    """Number of visible files below ``path`` (0 when it does not exist)."""
+    """Number of files below ``path`` but for unfinished writes (0 when it does not exist)."""
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return 0
@@ -52,7 +52,7 @@ def count_files(spark: SparkSession, path: str) -> int:
     n = 0
     while it.hasNext():
         name = it.next().getPath().getName()
-        if not name.startswith(".") and not name.startswith("_"):
+        if not (name.startswith(".lakeward-") and name.endswith(".tmp")):
             n += 1
     return n
 
@@ -158,8 +158,14 @@ class Lake:
 
         ``extras`` are further tables (name -> DataFrame) that become visible
         with this commit and no earlier, such as the results of a job.
+        A commit that stopped half-way leaves folders that no marker names;
+        their number is skipped.  One job commits to a lake at a time.
         """
         n = self.latest() + 1
+        written = [f"{name}/commit" for name in ("commits", "log", "runs", *(extras or {}))]
+        while any(path_exists(self.spark, f"{self.meta}/{place}={n}")
+                  for place in ["catalog/v", "entities/v", *written]):
+            n += 1
         for name, df in (extras or {}).items():
             df.write.mode("errorifexists").parquet(f"{self.meta}/{name}/commit={n}")
         if catalog is not None:

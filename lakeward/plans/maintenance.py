@@ -73,9 +73,9 @@ def resume_stopped_runs(lake: Lake, runs: DataFrame, candidates: DataFrame,
     A stopped run has no finished_at and has candidate rows.  Each of its
     candidates must name a stored object with the candidate's size and
     checksum; a missing or different object is a violation, as is any
-    catalog rule.  A run without violations registers every candidate not yet
-    registered by an earlier resume (found by its audit row), and is marked
-    finished in the same commit; running again registers nothing new.
+    catalog rule.  A run without violations registers all its candidates and
+    is marked finished in the same commit.  Runs marked so are left alone, so
+    running again registers nothing new.
     """
     spark = lake.spark
     ensure_checkpoint_dir(spark)
@@ -102,15 +102,8 @@ def resume_stopped_runs(lake: Lake, runs: DataFrame, candidates: DataFrame,
     flags = q.candidate_rule_flags(cands, entities).join(
         checked.select("candidate_id", (missing | differs).alias("bad_extra")), "candidate_id")
     verdicts = run_verdicts(flags).checkpoint()
-    wanted = cands.join(stopped.select("run_id", "run_tag"), "run_id") \
-        .select(F.col("run_tag").alias("workflow_run_id"), "bucket_name", "object_key")
-    registered_before = (log.join(wanted.distinct(),
-                                  ["workflow_run_id", "bucket_name", "object_key"], "left_semi")
-                         .select(F.col("workflow_run_id").alias("run_tag"), "bucket_name",
-                                 "object_key").distinct())
     todo = (cands.join(verdicts.filter("committed").select("run_id"), "run_id", "left_semi")
-            .join(stopped, "run_id")
-            .join(registered_before, ["run_tag", "bucket_name", "object_key"], "left_anti"))
+            .join(lake.completed_runs(), "run_id", "left_anti").join(stopped, "run_id"))
     changes = mg.merge_changes(catalog, todo, now).join(
         stopped.select("run_id", "run_path"), "run_id", "left").checkpoint()
     registered = changes.groupBy("run_id").agg(F.count(F.lit(1)).alias("registered"))

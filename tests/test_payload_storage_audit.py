@@ -24,10 +24,11 @@ def responses(spark, rows):
 
 
 # Made-up API bodies covering the ways a stored response can be unusable.
+# Invented response bodies, some of them damaged on purpose.
 BODIES = [
     (1, 0, 429, '{"detail":"Too many requests."}'),
-    (1, 5, 200, '{"id":25,"name":"pika","height":4,"types":[{"t":1},{"t":2}],"weight":60.0}'),
-    (1, 9, 200, '{"id":25,"name":"pika","height":4,"types":[{"t":1},{"t":2}],"weight":60.0}'),
+    (1, 5, 200, '{"id":613,"name":"mosshorn","height":38,"types":[{"t":1},{"t":2}],"weight":207.0}'),
+    (1, 9, 200, '{"id":613,"name":"mosshorn","height":38,"types":[{"t":1},{"t":2}],"weight":207.0}'),
     (2, 1, 200, '{"id":7,"id":8}'),
     (2, 2, 200, '{"id":7} tail'),
     (2, 3, 200, '<html></html>'),
@@ -49,8 +50,8 @@ def test_parse_reasons_and_one_choice_per_run(spark):
 def test_payload_metadata_presence_and_type_count(spark):
     chosen = pl.chosen_responses(responses(spark, BODIES))
     got = {r.run_id: r for r in pl.extract_payload_metadata(chosen).collect()}
-    assert got[1].entity_id == 25 and got[1].entity_name == "pika"
-    assert json.loads(got[1].metadata_json) == {"height": 4, "weight": 60, "type_count": 2}
+    assert got[1].entity_id == 613 and got[1].entity_name == "mosshorn"
+    assert json.loads(got[1].metadata_json) == {"height": 38, "weight": 207, "type_count": 2}
     assert json.loads(got[3].metadata_json) == {"height": None, "type_count": 0}
     assert got[5].entity_id == 5 and got[5].entity_name is None
     counts = {r.response_id: r.type_count for r in pl.type_count(responses(spark, BODIES)).collect()}
@@ -63,7 +64,7 @@ def test_reserialized_body_parses_back_equal(spark):
         body = BODIES[r.response_id - 1][3].lstrip("\ufeff")
         assert json.loads(r.content) == json.loads(body)
         assert r.checksum_sha256 == hashlib.sha256(r.content.encode()).hexdigest()
-        assert '"weight": 60' in r.content or r.run_id != 1
+        assert '"weight": 207' in r.content or r.run_id != 1
 
 
 def objects(spark, keys):

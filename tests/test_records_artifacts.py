@@ -15,17 +15,18 @@ from lakeward.operators import artifacts as art
 from lakeward.sources import records as rec
 from tests.conftest import data_root
 
+# Invented records, some of them damaged on purpose.
 LINES = [
-    (1, 1, 1, "1|ann|7|69|64|grass,poison|#78c850|#a7db8d"),
-    (2, 1, 2, "4|bo\"b, <&>|+6|85|62|fire|#F08030|#f5ac78\r"),
+    (1, 1, 1, "301|ann|31|415|77|moss,amber|#10a2b3|#c4d5e6"),
+    (2, 1, 2, "318|bo\"b, <&>|+44|502|81|ember|#AB1203|#0d1e2f\r"),
     (3, 1, 3, ""),
-    (4, 1, 4, "7|cy|5cm|90|63|water|#6890f0|#9db7f5"),
-    (5, 1, 5, "9|dee|5|90|63|water|6890f0|#9db7f5"),
-    (6, 1, 6, "1|ann|7|69|64|grass|#78c850|#a7db8d"),
+    (4, 1, 4, "327|cy|9cm|733|58|tide|#2468ac|#13579b"),
+    (5, 1, 5, "339|dee|12|733|58|tide|2468ac|#13579b"),
+    (6, 1, 6, "301|ann|31|415|77|moss|#10a2b3|#c4d5e6"),
     (7, 1, 7, "3|x|1|2|3|t|#000000"),
     (8, 1, 8, "3|x|1|2|3|t|#000000|#000000|extra"),
     (9, 1, 9, "5|big|99999999999|2|3||#000000|#000000"),
-    (10, 2, 1, "25|straße|4|60|112|electric|#f7d02c|#ffe873"),
+    (10, 2, 1, "352|straße|27|88|19|quartz|#909192|#a3a4a5"),
 ]
 
 
@@ -36,8 +37,8 @@ def lines_df(spark):
 def test_scan_keeps_eight_field_lines_verbatim(spark):
     got = {r.line_id: r for r in rec.scan_delimited_records(lines_df(spark)).collect()}
     assert sorted(got) == [1, 2, 4, 5, 6, 9, 10]
-    assert got[2].name == 'bo"b, <&>' and got[2].height == 6 and got[2].secondary_color == "#f5ac78"
-    assert got[4].height is None and got[4].weight == 90
+    assert got[2].name == 'bo"b, <&>' and got[2].height == 44 and got[2].secondary_color == "#0d1e2f"
+    assert got[4].height is None and got[4].weight == 733
     assert got[9].height is None and got[9].types_csv == ""
 
 
@@ -77,7 +78,7 @@ def test_raw_document_shape_and_escaping(spark):
     doc = by_id[2].content
     assert doc.endswith("}\n") and len(doc.splitlines()) == 13
     parsed = json.loads(doc)
-    assert parsed["name"] == 'bo"b, <&>' and parsed["height"] == 6 and parsed["types"] == ["fire"]
+    assert parsed["name"] == 'bo"b, <&>' and parsed["height"] == 44 and parsed["types"] == ["ember"]
     assert by_id[2].size_bytes == len(doc.encode("utf-8"))
     assert by_id[2].checksum_sha256 == hashlib.sha256(doc.encode("utf-8")).hexdigest()
     assert 4 not in by_id
