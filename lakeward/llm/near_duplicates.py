@@ -3,8 +3,8 @@
 1. Every document becomes its set of word shingles and, from it, a SetSketch: registers
    that hold exponentially spaced, truncated minima.
 2. Equal sets are merged.  Each band of register values is a bucket key.
-3. In each bucket, members are first compared with one leader only; pairs that
-   are then still in different components are compared as well.  So a bucket
+3. In each bucket, members are first compared with a few leaders only; pairs
+   that are then still in different components are compared as well.  So a bucket
    of thousands of copies costs thousands of comparisons, not millions.
 4. A joint likelihood of two sketches drops hopeless pairs; the others are
    confirmed on their whole sets.  Confirmed links give the components.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.components import connected_components
@@ -29,6 +29,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 # Pairs this many times less likely at the wanted similarity than at the best one are dropped.
 HOPELESS = 14.0
+# Members of a bucket that all its others are compared with first.
+LEADERS = 8
 _BLOCK = 4096
 
 
@@ -151,10 +153,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = sets.select("id", "n", F.explode("keys").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = placed.join(shared, "key").checkpoint()
-    # The leader of a bucket is the member whose buckets are fullest: the text that copies were made from.
+    # A bucket's leaders are the members whose buckets are fullest: the texts in the middle of a group of copies.
     middle = members.groupBy("id").agg(F.sum("members").alias("weight"))
-    leaders = members.join(middle, "id").groupBy("key").agg(
-        F.max_by(F.struct("id", "n"), F.struct("weight", -F.col("id"))).alias("leader"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
+    leaders = members.join(middle, "id").withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
+        "key", F.struct("id", "n").alias("leader"))
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
