@@ -19,6 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from lakeward.llm.components import connected_components
 
@@ -113,23 +114,21 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_id binary, keys array<long>, sketch binary")
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+@F.pandas_udf(ArrayType(LongType()))
+def _shingle_set(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingles(t).view(np.int64) for t in texts])
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     @F.pandas_udf("boolean")
     def may_match(one: pd.Series, other: pd.Series, n_one: pd.Series, n_other: pd.Series) -> pd.Series:
         stack = lambda s: np.frombuffer(b"".join(s), np.uint16).reshape(len(s), REGISTERS)
         return pd.Series(likely(stack(one), stack(other), n_one.to_numpy(float), n_other.to_numpy(float), percent / 100))
 
-    @F.pandas_udf("array<long>")
-    def shingle_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).view(np.int64) for t in texts])
-
     side = lambda x: sets.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n").alias(f"n_{x}"))
     hopeful = (pairs.join(side("a"), "a").join(side("b"), "b")
                .where(may_match("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b").checkpoint())
-    needed = hopeful.select(F.col("a").alias("doc_id")).union(hopeful.select("b")).distinct()
-    whole = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").select(
-        "doc_id", shingle_set("text").alias("items")).checkpoint()
     both = (hopeful.join(whole.toDF("a", "items_a"), "a").join(whole.toDF("b", "items_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("items_a", "items_b"))))
     union = F.size("items_a") + F.size("items_b") - F.col("shared")
@@ -153,6 +152,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = sets.select("id", "n", F.explode("keys").alias("key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = placed.join(shared, "key").checkpoint()
+    whole = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(
+        ["doc_id"]).select("doc_id", _shingle_set("text").alias("items")).checkpoint()
     # A bucket's leaders are the members whose buckets are fullest: the texts in the middle of a group of copies.
     middle = members.groupBy("id").agg(F.sum("members").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
@@ -162,18 +163,27 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
              .select(*ordered(F.col("id"), F.col("leader.id"))).distinct().checkpoint())
-    links = _confirm(first, sets, docs, percent)
+    links = _confirm(first, sets, whole, percent)
     roots = connected_components(links)
 
     # What no leader has joined: members of one bucket that are still in different components.
     rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", "n", F.coalesce("root", "id").alias("root"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    rest = rooted.join(open_keys, "key", "left_semi")
-    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root")])
-    second = (rest.join(other, "key").where("root != other_root and id < other_id").where(alike(F.col("n"), F.col("other_n")))
+    rest = rooted.join(open_keys, "key", "left_semi").checkpoint()
+    # Shingles that no other such member has are in no intersection, which rules most of these pairs out.
+    own = (whole.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+           .select(F.col("doc_id").alias("id"), F.explode("items").alias("item")).groupBy("item")
+           .agg(F.count("*").alias("times"), F.min("id").alias("id")).where("times = 1").groupBy("id").agg(F.count("*").alias("own")))
+    rest = rest.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).where(
+        F.col("common") * 100 >= F.col("n") * percent)
+    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "common")])
+    most = F.least("common", "other_common")
+    possible = most * 100 >= (F.col("n") + F.col("other_n") - most) * percent
+    second = (rest.join(other, (rest["key"] == other["key"]) & (F.col("root") != F.col("other_root"))
+                        & (F.col("id") < F.col("other_id")) & possible)
               .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
-    more = _confirm(second, sets, docs, percent)
+    more = _confirm(second, sets, whole, percent)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
