@@ -2,10 +2,11 @@
 
 Prefix-free parsing cuts every text where a rolling hash triggers, into phrases
 that overlap by a passage's length; each passage of ``LENGTH`` bytes lies in one
-phrase, and equal passages lie in phrases with equal triggers.  Copied text
-gives the same phrases again, so most repeats are settled by counting phrases.
-Only different phrases with one trigger, and those that hold it twice, are compared passage by passage, one
-example of each phrase.
+phrase, and equal passages lie in phrases with equal triggers, as far before
+them.  Copied text gives the same phrases again, so most repeats are settled by
+counting phrases.  Only different phrases with one trigger and one anchor, a
+longer string around the trigger, are compared passage by passage, one example
+of each phrase.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from lakeward.session import fresh_path
 
 ship_module(__name__)
 
-LENGTH, TRIGGER_BYTES = 200, 48
+LENGTH, TRIGGER_BYTES = 200, 32
+# Passages are told apart by how far their trigger stands from their start: ``BLOCKS`` blocks of ``STEP`` places.
+# All passages of a block hold the anchor, so many bytes from ``STEP`` times the block's number before the trigger.
+BLOCKS, STEP, ANCHOR_BYTES = 4, 42, 144
+# Passages of a text that are parsed at a time, so that a very long text needs bounded memory.
+CHUNK = 1 << 19
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_NAMES = np.random.default_rng(20240229).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -67,22 +73,37 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def parse(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of a text of at least ``LENGTH`` bytes.
+def parse(data: np.ndarray) -> dict[str, np.ndarray]:
+    """Phrases of a text of at least ``LENGTH`` bytes, at most ``CHUNK`` passages.
 
-    Arrays of their first passages, numbers of passages, triggers and names, and
-    of whether the trigger occurs twice, so that a phrase may repeat within itself.
+    Each has the place of its first passage, its number of passages, its trigger
+    and how far that stands behind the first passage's start (``ahead``), its
+    name, and 16 bits for the anchor of each block that it has passages in.
     """
-    triggers, passages = rolling_hashes(data, (TRIGGER_BYTES, LENGTH))
-    trigger = _least(triggers, LENGTH - TRIGGER_BYTES + 1)
-    starts = np.flatnonzero(np.append(True, trigger[1:] != trigger[:-1]))
+    triggers, anchors, passages = rolling_hashes(data, (TRIGGER_BYTES, ANCHOR_BYTES, LENGTH))
+    # A passage's trigger is its smallest hash, and of equal ones the first: the place stands in the lower bits.
+    bits = np.uint64(CHUNK.bit_length() + 1)
+    placed = (triggers >> bits << bits) | np.arange(len(triggers), dtype=np.uint64)
+    least = _least(placed, LENGTH - TRIGGER_BYTES + 1)
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     sizes = np.diff(np.append(starts, len(passages)))
-    place = (np.arange(len(passages)) - np.repeat(starts, sizes)).astype(np.uint64)
-    names = _mixed(np.add.reduceat(_mixed(passages + _mixed(place + np.uint64(1))), starts))
-    edge = np.zeros(LENGTH - TRIGGER_BYTES, np.uint64)
-    highest = ~_least(~np.concatenate([edge, trigger, edge]), LENGTH - TRIGGER_BYTES + 1)
-    values, times = np.unique(triggers[highest == triggers], return_counts=True)
-    return starts, sizes, trigger[starts], names, np.isin(trigger[starts], values[times > 1])
+    at = (least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ahead = at - starts
+    away = (np.repeat(at, sizes) - np.arange(len(passages))).astype(np.uint64)
+    names = _mixed(np.add.reduceat(_mixed(passages + _mixed(away + np.uint64(1))), starts))
+    packed = np.zeros(len(starts), np.uint64)
+    for block in range(BLOCKS):
+        first, last = block_places(ahead, sizes, block)
+        anchor = anchors[np.clip(at - STEP * block, 0, len(anchors) - 1)] >> np.uint64(48) | np.uint64(1)
+        packed |= np.where(first < last, anchor, np.uint64(0)) << np.uint64(16 * block)
+    return {"start": starts, "size": sizes, "ahead": ahead, "trigger": _signed(triggers[at]), "phrase": _signed(names),
+            "anchors": _signed(packed)}
+
+
+def block_places(ahead: np.ndarray, sizes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end place, within each phrase, of its passages that belong to a block; none if the end is not larger."""
+    furthest = STEP * (block + 1) - 1 if block < BLOCKS - 1 else LENGTH
+    return np.maximum(ahead - furthest, 0), np.minimum(ahead - STEP * block + 1, sizes)
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -101,12 +122,15 @@ def _table(doc_ids: list, sizes: list[int], **columns: list[np.ndarray]) -> pd.D
 
 def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [(doc_id, *parse(data)) for doc_id, text in zip(rows["doc_id"], rows["text"])
-                 if len(data := _bytes(text)) >= LENGTH]
+        doc_ids, found = [], []
+        for doc_id, text in zip(rows["doc_id"], rows["text"]):
+            data = _bytes(text)
+            for at in range(0, len(data) - LENGTH + 1, CHUNK):
+                part = parse(data[at:at + CHUNK + LENGTH - 1])
+                doc_ids.append(doc_id)
+                found.append(part | {"start": part["start"] + at})
         if found:
-            doc_ids, starts, sizes, triggers, names, twice = (list(x) for x in zip(*found))
-            yield _table(doc_ids, [len(x) for x in starts], start=starts, size=sizes,
-                         trigger=[_signed(x) for x in triggers], phrase=[_signed(x) for x in names], twice=twice)
+            yield _table(doc_ids, [len(x["start"]) for x in found], **{c: [x[c] for x in found] for c in found[0]})
 
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +140,8 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc_id, text, probes in zip(part["doc_id"], part["text"], part["probes"]):
                 passages = _signed(rolling_hashes(_bytes(text), (LENGTH,))[0])
                 for p in probes:
-                    at = np.arange(p["start"], p["start"] + p["size"])
+                    first, last = block_places(p["ahead"], p["size"], p["block"])
+                    at = np.arange(p["start"] + first, p["start"] + last)
                     found.append((doc_id, at, np.full(len(at), p["trigger"]), passages[at], np.full(len(at), p["phrases"])))
             doc_ids, places, triggers, hashed, phrases = (list(x) for x in zip(*found))
             yield _table(doc_ids, [len(x) for x in places], start=places, trigger=triggers, passage=hashed, phrases=phrases)
@@ -154,23 +179,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts lose nothing.  ``doc_id`` is unique.
     """
     docs = docs.select("doc_id", "text")
-    phrases = docs.mapInPandas(_phrases, "doc_id long, start int, size int, trigger long, phrase long, twice boolean")
-    shared = phrases.groupBy("trigger").agg(F.count("*").alias("n"),
-        ((F.min("phrase") != F.max("phrase")) | F.max("twice")).alias("differ"))
-    found = phrases.drop("twice").join(shared.where("n > 1 or differ").drop("n"), "trigger")
-    found = _saved(found)
-    counted = found.groupBy("trigger", "phrase").agg(
-        F.count("*").alias("phrases"), F.min(F.struct("doc_id", "start", "size")).alias("example"),
-        F.first("differ").alias("differ")).checkpoint()
-
-    examples = counted.where("differ").groupBy(F.col("example.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("example.start", "example.size", "trigger", "phrases")).alias("probes"))
-    passages = docs.join(examples, "doc_id").mapInPandas(
-        _passages, "doc_id long, start int, trigger long, passage long, phrases long")
-    passages = _saved(passages)
+    phrases = docs.mapInPandas(
+        _phrases, "doc_id long, start int, size int, ahead int, trigger long, phrase long, anchors long")
+    shared = phrases.groupBy("trigger").agg(
+        F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("differ")).where("n > 1")
+    found = _saved(phrases.join(shared.drop("n"), "trigger"))
+    # The first values of a group come from one row, which stands for all phrases of that name.
+    example = ("doc_id", "start", "size", "ahead", "anchors", "differ")
+    counted = _saved(found.groupBy("trigger", "phrase").agg(F.count("*").alias("phrases"), *[F.first(c).alias(c) for c in example]))
+
+    anchors = F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda i: F.struct(
+        i.alias("block"), F.get(F.array(*[F.shiftrightunsigned("anchors", 16 * k) for k in range(BLOCKS)]), i)
+        .bitwiseAND(65535).alias("anchor")))
+    blocks = counted.where("differ").withColumn("at", F.explode(anchors)).select("*", "at.*").drop("at").where("anchor != 0")
+    alike = blocks.groupBy("trigger", "block", "anchor").agg(F.count("*").alias("n")).where("n > 1")
+    examples = blocks.join(alike, ["trigger", "block", "anchor"], "left_semi").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "size", "ahead", "block", "trigger", "phrases")).alias("probes"))
+    passages = _saved(docs.join(examples, "doc_id").mapInPandas(
+        _passages, "doc_id long, start int, trigger long, passage long, phrases long"))
     again = passages.groupBy("trigger", "passage").agg(F.sum("phrases").alias("n")).where("n > 1")
     # Phrases that occur again are removed whole, so single passages matter only in the others.
-    single = passages.where("phrases = 1").join(again, ["trigger", "passage"], "left_semi").select("doc_id", "start", F.lit(1).alias("size"))
+    single = passages.where("phrases = 1").join(again, ["trigger", "passage"], "left_semi").select(
+        "doc_id", "start", F.lit(1).alias("size"))
     whole = found.join(counted.where("phrases > 1"), ["trigger", "phrase"], "left_semi").select("doc_id", "start", "size")
     repeated = whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeated"))
     return docs.join(repeated, "doc_id", "left").mapInPandas(

@@ -50,7 +50,9 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(91, 90)}
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("chunk", [repeats.CHUNK, 300])
+def test_repeats_equal_brute_force(docs, monkeypatch, chunk):
+    monkeypatch.setattr(repeats, "CHUNK", chunk)
     frame, texts = docs
     data = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(b[i:i + 200] for b in data.values() for i in range(len(b) - 199))
