@@ -28,8 +28,10 @@ LENGTH, TRIGGER_BYTES = 200, 32
 # Passages are told apart by how far their trigger stands from their start: ``BLOCKS`` blocks of ``STEP`` places.
 # All passages of a block hold the anchor, so many bytes from ``STEP`` times the block's number before the trigger.
 BLOCKS, STEP, ANCHOR_BYTES = 4, 42, 144
-# Passages of a text that are parsed at a time, so that a very long text needs bounded memory.
-CHUNK = 1 << 19
+# Bytes of short texts that are parsed together, and passages of a long text that are parsed at a time.
+BATCH, CHUNK = 1 << 16, 1 << 19
+# Enough for a place in a batch and a chunk.
+_PLACE_BITS = np.uint64(21)
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_NAMES = np.random.default_rng(20240229).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -41,6 +43,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_AWAY = _mixed(np.arange(1, LENGTH + 1, dtype=np.uint64))
+
+
 def rolling_hashes(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
     """For each size, the polynomial hash of every string of so many bytes, built from strings of powers of two."""
     found = [(None, 0)] * len(sizes)
@@ -73,30 +78,38 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def parse(data: np.ndarray) -> dict[str, np.ndarray]:
-    """Phrases of a text of at least ``LENGTH`` bytes, at most ``CHUNK`` passages.
+def parse(texts: list[np.ndarray]) -> dict[str, np.ndarray]:
+    """Phrases of texts of at least ``LENGTH`` bytes each.
 
-    Each has the place of its first passage, its number of passages, its trigger
-    and how far that stands behind the first passage's start (``ahead``), its
-    name, and 16 bits for the anchor of each block that it has passages in.
+    Each has its text's number, the place of its first passage, its number of
+    passages, its trigger and how far that stands behind the first passage's
+    start (``ahead``), its name, and 16 bits for the anchor of each block that
+    it has passages in.
     """
+    data, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    offsets = np.cumsum(lengths) - lengths
+    # Passages that run over the end of a text are left out.
+    within = np.ones(len(data), bool)
+    for end in offsets + lengths:
+        within[end - LENGTH + 1:end] = False
+    places = np.flatnonzero(within)
     triggers, anchors, passages = rolling_hashes(data, (TRIGGER_BYTES, ANCHOR_BYTES, LENGTH))
     # A passage's trigger is its smallest hash, and of equal ones the first: the place stands in the lower bits.
-    bits = np.uint64(CHUNK.bit_length() + 1)
-    placed = (triggers >> bits << bits) | np.arange(len(triggers), dtype=np.uint64)
-    least = _least(placed, LENGTH - TRIGGER_BYTES + 1)
-    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    sizes = np.diff(np.append(starts, len(passages)))
-    at = (least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    placed = (triggers >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(triggers), dtype=np.uint64)
+    least = _least(placed, LENGTH - TRIGGER_BYTES + 1)[places]
+    firsts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    sizes, starts = np.diff(np.append(firsts, len(places))), places[firsts]
+    at = (least[firsts] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     ahead = at - starts
-    away = (np.repeat(at, sizes) - np.arange(len(passages))).astype(np.uint64)
-    names = _mixed(np.add.reduceat(_mixed(passages + _mixed(away + np.uint64(1))), starts))
+    away = np.repeat(at, sizes) - places
+    names = _mixed(np.add.reduceat(_mixed(passages[places] + _AWAY[away]), firsts))
+    text = np.searchsorted(offsets, starts, "right") - 1
     packed = np.zeros(len(starts), np.uint64)
     for block in range(BLOCKS):
         first, last = block_places(ahead, sizes, block)
         anchor = anchors[np.clip(at - STEP * block, 0, len(anchors) - 1)] >> np.uint64(48) | np.uint64(1)
         packed |= np.where(first < last, anchor, np.uint64(0)) << np.uint64(16 * block)
-    return {"start": starts, "size": sizes, "ahead": ahead, "trigger": _signed(triggers[at]), "phrase": _signed(names),
+    return {"text": text, "start": starts - offsets[text], "size": sizes, "ahead": ahead, "trigger": _signed(triggers[at]), "phrase": _signed(names),
             "anchors": _signed(packed)}
 
 
@@ -120,17 +133,33 @@ def _table(doc_ids: list, sizes: list[int], **columns: list[np.ndarray]) -> pd.D
         name: np.concatenate(arrays) for name, arrays in columns.items()})
 
 
+def _batches(rows: pd.DataFrame) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:
+    """Ids, offsets and bytes of whole short texts and chunks of long ones, some at a time."""
+    doc_ids, offsets, parts, size = [], [], [], 0
+    for doc_id, text in zip(rows["doc_id"], rows["text"]):
+        data = _bytes(text)
+        for at in range(0, len(data) - LENGTH + 1, CHUNK):
+            doc_ids.append(doc_id)
+            offsets.append(at)
+            parts.append(data[at:at + CHUNK + LENGTH - 1])
+            size += len(parts[-1])
+            if size >= BATCH:
+                yield doc_ids, offsets, parts
+                doc_ids, offsets, parts, size = [], [], [], 0
+    if parts:
+        yield doc_ids, offsets, parts
+
+
 def _phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        doc_ids, found = [], []
-        for doc_id, text in zip(rows["doc_id"], rows["text"]):
-            data = _bytes(text)
-            for at in range(0, len(data) - LENGTH + 1, CHUNK):
-                part = parse(data[at:at + CHUNK + LENGTH - 1])
-                doc_ids.append(doc_id)
-                found.append(part | {"start": part["start"] + at})
+        found = []
+        for doc_ids, offsets, parts in _batches(rows):
+            phrases = parse(parts)
+            text = phrases.pop("text")
+            phrases["start"] += np.array(offsets)[text]
+            found.append(pd.DataFrame({"doc_id": np.array(doc_ids, np.int64)[text]} | phrases))
         if found:
-            yield _table(doc_ids, [len(x["start"]) for x in found], **{c: [x[c] for x in found] for c in found[0]})
+            yield pd.concat(found)
 
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
