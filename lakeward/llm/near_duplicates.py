@@ -3,8 +3,9 @@
 1. Every document becomes its set of word shingles and, from it, a SetSketch: registers
    that hold exponentially spaced, truncated minima.
 2. Equal sets are merged.  Each band of register values is a bucket key.
-3. In each bucket, members are first compared with a few leaders only; pairs
-   that are then still in different components are compared as well.  So a bucket
+3. In each bucket, members are first compared with a few leaders only, and those
+   left in other components with a few more; pairs that are then still in
+   different components are compared as well.  So a bucket
    of thousands of copies costs thousands of comparisons, not millions.
 4. A joint likelihood of two sketches drops hopeless pairs; the others are
    confirmed on their whole sets.  Confirmed links give the components.
@@ -33,8 +34,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 # Pairs this many times less likely at the wanted similarity than at the best one are dropped.
 HOPELESS = 14.0
-# Members of a bucket that all its others are compared with first.
-LEADERS = 8
+# Members of a bucket that all its others are compared with first, and again among those left apart.
+LEADERS = 4
 _BLOCK = 4096
 
 
@@ -159,21 +160,39 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         ["doc_id"]).select("doc_id", _shingle_set("text").alias("items")).checkpoint()
     # A bucket's leaders are the members whose buckets are fullest: the texts in the middle of a group of copies.
     middle = members.groupBy("id").agg(F.sum("members").alias("weight"))
+    members = members.join(middle, "id").select("key", "id", "n", "weight").checkpoint()
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
-    leaders = members.join(middle, "id").withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
-        "key", F.struct("id", "n").alias("leader"))
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
-             .select(*ordered(F.col("id"), F.col("leader.id"))).distinct().checkpoint())
-    links = _confirm(first, sets, whole, percent)
+
+    def lead(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
+            "key", F.struct("id", "n", "root").alias("leader"))
+
+    def with_leaders(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Pairs of a member and a leader of its bucket that are in different components."""
+        return (rows.join(leaders, "key").where("root != leader.root").where(alike(F.col("n"), F.col("leader.n")))
+                .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+
+    def apart(roots: DataFrame) -> DataFrame:
+        """Members of the buckets that still hold different components."""
+        rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        return rooted.join(open_keys, "key", "left_semi").checkpoint()
+
+    alone = members.withColumn("root", F.col("id"))
+    leaders = lead(alone).checkpoint()
+    tried = with_leaders(alone, leaders).checkpoint()
+    links = _confirm(tried, sets, whole, percent)
+    roots = connected_components(links)
+
+    rest = apart(roots)
+    fresh = rest.join(leaders.select("key", "leader.id"), ["key", "id"], "left_anti")
+    again = with_leaders(rest, lead(fresh)).join(tried, ["a", "b"], "left_anti").checkpoint()
+    links, tried = links.union(_confirm(again, sets, whole, percent)), tried.union(again)
     roots = connected_components(links)
 
     # What no leader has joined: members of one bucket that are still in different components.
-    rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("root", "id").alias("root"))
-    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    rest = rooted.join(open_keys, "key", "left_semi").checkpoint()
+    rest = apart(roots)
     # Shingles that no other such member has are in no intersection, which rules most of these pairs out.
     own = (whole.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
            .select(F.col("doc_id").alias("id"), F.explode("items").alias("item")).groupBy("item")
@@ -185,7 +204,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     possible = most * 100 >= (F.col("n") + F.col("other_n") - most) * percent
     second = (rest.join(other, (rest["key"] == other["key"]) & (F.col("root") != F.col("other_root"))
                         & (F.col("id") < F.col("other_id")) & possible)
-              .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+              .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     more = _confirm(second, sets, whole, percent)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
