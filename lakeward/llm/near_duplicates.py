@@ -3,9 +3,10 @@
 1. Every document becomes its set of word shingles and, from it, a SetSketch: registers
    that hold exponentially spaced, truncated minima.
 2. Equal sets are merged.  Each band of register values is a bucket key.
-3. In each bucket, members are first compared with a few leaders only; pairs
-   that are then still in different components are compared as well.  So a bucket
-   of thousands of copies costs thousands of comparisons, not millions.
+3. In each bucket, members are first compared with a few leaders only.  Those
+   then still in different components are compared where they differ from the
+   first leader in the same rare shingles.  So a bucket of thousands of copies
+   costs thousands of comparisons, not millions.
 4. A joint likelihood of two sketches drops hopeless pairs; the others are
    confirmed on their whole sets.  Confirmed links give the components.
 """
@@ -138,6 +139,41 @@ def _confirm(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int)
     return both.where(F.col("shared") * 100 >= union * percent).select("a", "b").checkpoint()
 
 
+def _pairs_around_pivots(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different roots around one pivot that may be similar enough.
+
+    ``rest`` has ``pivot, pivot_root, id, n, root``: texts, each with a text to compare it with.
+
+    Texts around a pivot share most shingles, so only what sets each apart from the
+    pivot is compared.  Similar sets differ in few shingles; two that are not both linked to the
+    pivot must then share ``least`` of their differences.  So they share one even when each
+    leaves out its ``least - 1`` most frequent differences, which are those that would match everywhere.
+    No similar pair is lost, however many texts lie around a pivot.
+    """
+    apart = F.concat(F.array_except("items", "pivot_items"), F.array_except("pivot_items", "items"))
+    gap = F.floor(F.col("n") * (100 - percent) / percent)
+    differences = (rest.join(whole.toDF("id", "items"), "id").join(whole.toDF("pivot", "pivot_items"), "pivot")
+                   .select(*rest.columns, gap.alias("gap"), apart.alias("apart"))
+                   .select(*rest.columns, "gap", F.size("apart").alias("distance"), F.explode("apart").alias("item"))
+                   .checkpoint())
+    common = differences.groupBy("pivot", "item").agg(F.count("*").alias("times")).where("times > 1")
+    of_text = Window.partitionBy("pivot", "id")
+    # Differences that no other text has come first; they match nothing and are only counted.
+    place = F.row_number().over(of_text.orderBy("times", "item")) + F.col("distance") - F.count("*").over(of_text)
+    rarest = differences.join(common, ["pivot", "item"]).withColumn("place", place).where("place <= gap + 1").checkpoint()
+    near = rarest.where(F.col("place") <= F.floor(F.col("gap") / 2) + 1)
+    far = rarest.select("pivot", "item", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "distance", "place")])
+    apart_at_most = F.floor((F.col("n") + F.col("other_n")) * (100 - percent) / (100 + percent))
+    least = F.greatest(F.ceil((F.col("distance") + F.col("other_distance") - apart_at_most) / 2), F.lit(1))
+    pairs = (near.join(far, ["pivot", "item"])
+             .where(F.struct("distance", "id") < F.struct("other_distance", "other_id")).where("root != other_root")
+             .where(F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
+             .where((F.col("place") <= F.col("distance") - least + 1) & (F.col("other_place") <= F.col("other_distance") - least + 1))
+             .select("id", "other_id"))
+    with_pivot = differences.where("root != pivot_root and distance <= gap").select("id", "pivot")
+    return pairs.union(with_pivot).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -161,7 +197,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     middle = members.groupBy("id").agg(F.sum("members").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
     leaders = members.join(middle, "id").withColumn("rank", rank).where(F.col("rank") <= LEADERS).select(
-        "key", F.struct("id", "n").alias("leader"))
+        "key", "rank", "weight", F.struct("id", "n").alias("leader")).checkpoint()
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
@@ -169,28 +205,23 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = _confirm(first, sets, whole, percent)
     roots = connected_components(links)
 
-    # What no leader has joined: members of one bucket that are still in different components.
-    rooted = members.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("root", "id").alias("root"))
-    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    rest = rooted.join(open_keys, "key", "left_semi").checkpoint()
-    # Shingles that no other such member has are in no intersection, which rules most of these pairs out.
-    own = (whole.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-           .select(F.col("doc_id").alias("id"), F.explode("items").alias("item")).groupBy("item")
-           .agg(F.count("*").alias("times"), F.min("id").alias("id")).where("times = 1").groupBy("id").agg(F.count("*").alias("own")))
-    rest = rest.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).where(
-        F.col("common") * 100 >= F.col("n") * percent)
-    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "common")])
-    most = F.least("common", "other_common")
-    possible = most * 100 >= (F.col("n") + F.col("other_n") - most) * percent
-    second = (rest.join(other, (rest["key"] == other["key"]) & (F.col("root") != F.col("other_root"))
-                        & (F.col("id") < F.col("other_id")) & possible)
-              .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
+    # What no leader has joined: members of one bucket that are still in different components.  A
+    # bucket with at most one member that is no leader has nothing left to compare.  Buckets whose
+    # first leaders are in one component share a pivot, the most central of these leaders.
+    roots = roots.withColumnRenamed("node", "id")
+    first_leaders = leaders.where("rank = 1").select("key", "weight", "leader.id").join(roots, "id", "left").select(
+        "key", F.struct("weight", "id").alias("central"), F.coalesce("root", "id").alias("pivot_root"))
+    pivots = first_leaders.groupBy("pivot_root").agg(F.max("central")["id"].alias("pivot"))
+    pivots = first_leaders.join(pivots, "pivot_root").select("key", "pivot", "pivot_root")
+    rooted = (members.where(F.col("members") > LEADERS + 1).join(pivots, "key").join(roots, "id", "left")
+              .select("pivot", "pivot_root", "id", "n", F.coalesce("root", "id").alias("root")).distinct().checkpoint())
+    rest = rooted.join(rooted.where("root != pivot_root").select("pivot").distinct(), "pivot", "left_semi").where("id != pivot")
+    second = _pairs_around_pivots(rest, whole, percent).join(first, ["a", "b"], "left_anti")
     more = _confirm(second, sets, whole, percent)
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
+        roots = connected_components(links.union(more)).withColumnRenamed("node", "id")
 
-    groups = groups.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+    groups = groups.join(roots, "id", "left").select(
         "set_id", F.coalesce("root", "id").alias("component_id"))
     return sketched.select("doc_id", "n_shingles", "set_id").dropDuplicates(["doc_id"]).join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -44,6 +44,24 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert len(got) == len(texts) and near_duplicates.group_near_duplicates(frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("leaders", [1, near_duplicates.LEADERS])
+def test_groups_of_edited_copies_without_their_original_equal_brute_force(spark, monkeypatch, leaders):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(near_duplicates, "LEADERS", leaders)
+    base, pick = text(5, 150).split(), random.Random(6)
+    changes = [set(pick.sample(range(5, 145, 7), pick.choice([1, 2, 2, 3, 3, 4]))) for _ in range(60)]
+    changes += [c | {pick.randrange(5, 145, 7)} for c in changes[::4]]
+    texts = {i: " ".join(f"new{j if i % 3 else i}" if j in c else w for j, w in enumerate(base)) for i, c in enumerate(changes)}
+    sets = {i: set(near_duplicates.shingles(t).tolist()) for i, t in texts.items()}
+    root = {i: i for i in texts}
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == root and len(set(root.values())) > 5
+
+
 def test_components_of_a_long_chain(spark):
     ensure_checkpoint_dir(spark)
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
