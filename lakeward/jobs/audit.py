@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lakeward.jobs._tables import Tables
 from lakeward.operators import audit as au
 from lakeward.operators.numbering import sequential_ids
+from lakeward.plans.lake import Lake
+from lakeward.session import ensure_checkpoint_dir, fresh_path
 
 
 def dedupe_ingestion_log(spark: SparkSession, tables_dir: str,
@@ -17,12 +19,21 @@ def dedupe_ingestion_log(spark: SparkSession, tables_dir: str,
     The de-duplicated log is published as the lake's log snapshot, which
     replaces the stored log for every later reader.
     """
-    from lakeward import schemas
-    from lakeward.plans.lake import Lake
-    from lakeward.session import fresh_path
+    return _publish_deduplicated(Lake(spark, lake_root or fresh_path(spark, "lake"), base=tables_dir))
+
+
+def rewrite_deduplicated_log(spark: SparkSession, tables_dir: str,
+                             lake_root: str | None = None) -> DataFrame:
+    """The log as readers of the lake find it once its copies are gone."""
     lake = Lake(spark, lake_root or fresh_path(spark, "lake"), base=tables_dir)
+    _publish_deduplicated(lake)
+    return lake.log()
+
+
+def _publish_deduplicated(lake: Lake) -> DataFrame:
+    ensure_checkpoint_dir(lake.spark)
     deduped = au.dedupe_ingestion_log(lake.log()).checkpoint()
-    lake.publish(extras={"log_snapshot": deduped.select(*schemas.INGESTION_LOG.fieldNames())})
+    lake.publish(extras={"log_snapshot": deduped.select(*au.LOG_COLUMNS)})
     return deduped
 
 

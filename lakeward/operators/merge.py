@@ -232,20 +232,23 @@ def merge_changes(catalog: DataFrame, incoming: DataFrame, now) -> DataFrame:
                           *REPLACED, clock.alias("_now"))
     joined = inc.join(current, KEY, "left")
     matched = F.col("cur_file_id").isNotNull()
+    # Runs that share a new key: the first inserts it, the others update what an update replaces.
+    first = inc.groupBy(*KEY).agg(F.min_by(
+        F.struct("entity_id", "file_name", "file_type", "mime_type", "_now"), "run_id").alias("ins"))
     new_ids = assign_file_ids(inc, catalog).filter(~F.col("existing")) \
-        .select(*KEY, F.col("file_id").alias("new_file_id"))
+        .select(*KEY, F.col("file_id").alias("new_file_id")).join(first, KEY)
     joined = joined.join(new_ids, KEY, "left")
     now_c = F.col("_now")
     return joined.select(
         F.when(matched, F.col("cur_file_id")).otherwise(F.col("new_file_id")).alias("file_id"),
-        F.when(matched, F.col("cur_entity_id")).otherwise(F.col("entity_id")).alias("entity_id"),
+        F.when(matched, F.col("cur_entity_id")).otherwise(F.col("ins.entity_id")).alias("entity_id"),
         *KEY,
-        F.when(matched, F.col("cur_file_name")).otherwise(F.col("file_name")).alias("file_name"),
-        F.when(matched, F.col("cur_file_type")).otherwise(F.col("file_type")).alias("file_type"),
-        F.when(matched, F.col("cur_mime_type")).otherwise(F.col("mime_type")).alias("mime_type"),
+        F.when(matched, F.col("cur_file_name")).otherwise(F.col("ins.file_name")).alias("file_name"),
+        F.when(matched, F.col("cur_file_type")).otherwise(F.col("ins.file_type")).alias("file_type"),
+        F.when(matched, F.col("cur_mime_type")).otherwise(F.col("ins.mime_type")).alias("mime_type"),
         *REPLACED,
         now_c.alias("ingested_at"),
-        F.when(matched, F.col("cur_created_at")).otherwise(now_c).alias("created_at"),
+        F.when(matched, F.col("cur_created_at")).otherwise(F.col("ins._now")).alias("created_at"),
         now_c.alias("updated_at"),
         (~matched).alias("inserted"),
         F.col("entity_id").alias("in_entity_id"), F.col("file_name").alias("in_file_name"),
@@ -279,6 +282,26 @@ def upsert_returning(catalog: DataFrame, incoming: DataFrame, now: dt.datetime)
                           "checksum_sha256", "inserted")
 
 
+def merge_double_rows(catalog: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The catalog with one row per (bucket, key), and the ids given up: (file_id, kept_id).
+
+    Rows at one location become the earliest created one, as if the others had
+    updated it: the replaceable columns come from the latest ingestion.  Equal
+    times go to the smallest file id.  All other rows stay as they are.
+    """
+    double = catalog.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*KEY)
+    rows = catalog.select(*CATALOG_COLUMNS).join(double, KEY, "left_semi")
+    replaced = [*REPLACED, "ingested_at"]
+    merged = rows.groupBy(*KEY).agg(
+        F.min(F.struct("created_at", "file_id", "entity_id", "file_name", "file_type", "mime_type")).alias("k"),
+        F.min_by(F.struct(*replaced), F.struct(-F.unix_micros("ingested_at"), "file_id")).alias("r"))
+    kept = merged.select(*KEY, "k.*", "r.*", ts(now).alias("updated_at")).select(*CATALOG_COLUMNS)
+    given_up = (rows.select("file_id", *KEY).join(merged.select(*KEY, F.col("k.file_id").alias("kept_id")), KEY)
+                .filter("file_id != kept_id").select("file_id", "kept_id"))
+    single = catalog.select(*CATALOG_COLUMNS).join(double, KEY, "left_anti").select(*CATALOG_COLUMNS)
+    return single.unionByName(kept), given_up
+
+
 def touch_updated_at(catalog: DataFrame, incoming: DataFrame, now: dt.datetime) -> DataFrame:
     """updated_at = now for every catalog row whose key a successful merge touches."""
     keys = without_repeated_keys(incoming).select(*KEY).distinct() \

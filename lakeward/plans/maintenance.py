@@ -194,3 +194,20 @@ def scan_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
                      .withColumn("columns", F.lit(len(schema.fields))))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def merge_double_catalogued_files(lake: Lake, now: dt.datetime) -> DataFrame:
+    """Give every stored object one catalog row, and point the log at the row that stays.
+
+    Catalog and log change in one commit.  Returns the catalog with ``log_rows``,
+    the number of distinct log ids of each file.
+    """
+    ensure_checkpoint_dir(lake.spark)
+    catalog, given_up = mg.merge_double_rows(lake.catalog(), now)
+    given_up = given_up.checkpoint()
+    if not given_up.isEmpty():
+        log = (lake.log().join(given_up, "file_id", "left")
+               .withColumn("file_id", F.coalesce("kept_id", "file_id")))
+        lake.publish(catalog=catalog, extras={"log_snapshot": log.select(*schemas.INGESTION_LOG.fieldNames())})
+    counts = lake.log().filter("file_id IS NOT NULL").groupBy("file_id").agg(F.count_distinct("log_id").alias("log_rows"))
+    return lake.catalog().join(counts, "file_id", "left").fillna(0, subset=["log_rows"])

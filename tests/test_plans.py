@@ -11,7 +11,7 @@ from lakeward import schemas
 from lakeward.jobs._tables import Tables
 from lakeward.plans import api, batch, maintenance, register
 from lakeward.plans.lake import Lake
-from lakeward.sinks.objects import sink_objects
+from lakeward.sinks.objects import last_writes, sink_objects
 from tests.conftest import data_root
 
 NOW = dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc)
@@ -154,5 +154,5 @@ def test_last_writes_keeps_the_last_run_per_key(spark):
     items = spark.createDataFrame(rows, "run_id bigint, bucket_name string, object_key string, "
                                         "content binary")
     got = sorted((r.bucket_name, r.object_key, bytes(r.content))
-                 for r in register.last_writes(items).collect())
+                 for r in last_writes(items).collect())
     assert got == [("b", "k1", b"three"), ("b", "k2", b"solo"), ("c", "k1", b"other")]
