@@ -46,6 +46,11 @@ def _tokens(words: str) -> Column:
     return F.transform(words, token)
 
 
+def _hashes(tokens: str) -> Column:
+    """Each token as a number, so that the windows it is in do not hash its text again."""
+    return F.transform(tokens, lambda t: F.xxhash64(t))
+
+
 def _windows(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, words, tokens, last): ``last`` is the start of the last window; a shorter text is one window."""
     words = rows.select(id_col, _words(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
@@ -69,11 +74,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     item_windows = items.select("item_id", "words", F.explode(F.sequence(F.lit(0), "last")).alias("at"), "tokens").select(
         "item_id", "at", F.slice("tokens", F.col("at") + 1, F.lit(WINDOW)).alias("window"), F.slice("words", F.col("at") + 1, F.lit(WINDOW)).alias("values"))
     item_windows = item_windows.where(literal(F.col("window")) & (F.size("window") >= MIN_LITERALS)).withColumn(
-        "key", F.xxhash64("window")).checkpoint()
+        "key", F.xxhash64(_hashes("window"))).checkpoint()
     totals = item_windows.groupBy("item_id").agg(F.count("*").alias("windows"))
     sizes = [r[0] for r in item_windows.select(F.size("window")).distinct().collect()]  # at most WINDOW values
 
-    parted = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text")
+    parted = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", "text").withColumn("tokens", _hashes("tokens"))
 
     def doc_windows(rows: DataFrame, *more: str) -> DataFrame:
         """Every window of the lengths that items have: the full one, and shorter ones for short items."""
@@ -95,7 +100,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     known = item_windows.select("key").distinct()
     suspects = doc_windows(parted).join(known, "key", "left_semi").select("doc_id").distinct().checkpoint()
 
-    again = _windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id", "text")
+    again = _windows(docs.join(suspects, "doc_id", "left_semi"), "doc_id", "text").withColumn("tokens", _hashes("tokens"))
     places = doc_windows(again, "words").withColumn(
         "doc_values", F.slice("words", F.col("at") + 1, F.col("size"))).drop("words")
     matched = places.withColumnRenamed("at", "doc_at").join(item_windows, "key").where(F.size("window") == F.col("size"))
