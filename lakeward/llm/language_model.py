@@ -1,12 +1,10 @@
 """Language-model scores by Katz back-off.
 
-The most frequent words have contexts of their own: for them, pair counts with
-Good-Turing discounts give the probability of the next word, and an exactly
-normalised back-off weight leads to single-word probabilities where a pair is
-unseen.  All other words, and one unseen word, share a class whose probability
-is split by their counts.  So the pair table has a fixed size and goes to every
-task, while the counts of single words cover the whole corpus in a table of
-their own, which rare words are joined with.
+Counts of all word pairs, with Good-Turing discounts, give the probability of a
+word after the one before it; an exactly normalised back-off weight leads to
+single-word probabilities where a pair is unseen.  Pairs and words are
+partitioned tables that grow with the corpus.  Every task also holds the most
+frequent ones, so that no task has to gather all places of a common word.
 """
 
 from __future__ import annotations
@@ -16,17 +14,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward._executor import ship_module
+from lakeward.session import fresh_path
 
 ship_module(__name__)
 
-# Words with contexts of their own, and words whose counts every task holds.
-CONTEXT_WORDS, HELD_WORDS = 2047, 1 << 18
+# At most so many words and pairs are sent to every task; the others are joined.
+HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 20
 # Pair counts above this need no discount.
 RELIABLE = 7
+# Ends every text, and is the context of its first word.
 END = np.uint64(xxhash.xxh64_intdigest(b"end of text"))
 
 
@@ -36,51 +36,62 @@ def tokens(text: str | None) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, 1) for w in words] + [END], np.uint64)
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts; each batch is summed before it is shuffled."""
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts << np.uint64(1) | contexts >> np.uint64(63)) ^ words
+
+
+def _pair_key() -> Column:
+    """``_pair_keys`` of the columns ``context`` and ``word``."""
+    turned = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))
+    return turned.bitwiseXOR(F.col("word"))
+
+
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _count_pairs(docs: DataFrame) -> DataFrame:
+    """(context, word, n) over all texts; each batch is summed before it is shuffled."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                words, n = np.unique(np.concatenate([tokens(t) for t in rows["text"]]), return_counts=True)
-                yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+                words = np.concatenate([tokens(t) for t in rows["text"]])
+                contexts = np.roll(words, 1)  # each text follows an end
+                _, first, n = np.unique(_pair_keys(contexts, words), return_index=True, return_counts=True)
+                yield pd.DataFrame({"context": contexts[first].view(np.int64), "word": words[first].view(np.int64), "n": n})
 
-    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(count, "context long, word long, n long").groupBy("context", "word").agg(
+        F.sum("n").alias("n"))
 
 
-def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Place of each word in the sorted array ``known``, else its length."""
-    at = np.searchsorted(known, words)
-    return np.where(known[np.minimum(at, len(known) - 1)] == words, at, len(known)) if len(known) else at
+def _levels(counted: DataFrame) -> dict[int, int]:
+    """How many rows have each ``n``; above ``RELIABLE`` + 1, counts up to the next power of two are one level."""
+    n = F.col("n")
+    level = F.when(n <= RELIABLE + 1, n).otherwise(
+        F.greatest(F.lit(RELIABLE + 2), F.pow(F.lit(2.0), F.floor(F.log2(n)))).cast("long"))
+    return {r["level"]: r["count"] for r in counted.groupBy(level.alias("level")).count().collect()}
 
 
-def _count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """Counts of (context, word) in a square table: frequent words, then the class; the last row is the start."""
-    size = len(frequent) + 1
+def _held_from(levels: dict[int, int], limit: int) -> int:
+    """The lowest level at and above which there are at most ``limit`` rows."""
+    lowest, rows = 1 << 62, 0
+    for level in sorted(levels, reverse=True):
+        rows += levels[level]
+        if rows > limit:
+            break
+        lowest = level
+    return lowest
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size + 1) * size, np.int64)
-        for rows in batches:
-            for text in rows["text"]:
-                at = _places(tokens(text), frequent)
-                np.add.at(total, np.concatenate([[size], at[:-1]]) * size + at, 1)
-        pairs = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
-
-    summed = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    packed = summed.groupBy((F.col("pair") / size).cast("long").alias("context")).agg(
-        F.collect_list("pair").alias("pairs"), F.collect_list("n").alias("ns"))
-    counts = np.zeros((size + 1) * size)
-    for row in packed.toLocalIterator():  # as many rows as contexts
-        counts[row["pairs"]] = row["ns"]
-    return counts.reshape(size + 1, size)
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
+
+def discounts(levels: dict[int, int]) -> np.ndarray:
     """Good-Turing factors for pair counts 0 to ``RELIABLE``, as Katz rescales them.
 
-    Where counts are too few to tell, half an occurrence is taken off instead.
+    ``levels`` tells how many pairs have each count.  Where they are too few to
+    tell, half an occurrence is taken off instead.
     """
-    of = np.bincount(counts[(counts > 0) & (counts <= RELIABLE + 1)].astype(int), minlength=RELIABLE + 2).astype(float)
+    of = np.array([levels.get(n, 0) if n else 0 for n in range(RELIABLE + 2)], float)
     r = np.arange(RELIABLE + 1)
     with np.errstate(all="ignore"):
         beyond = (RELIABLE + 1) * of[RELIABLE + 1] / of[1]
@@ -89,15 +100,25 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.where(good, found, 1 - 0.5 / np.maximum(r, 1))
 
 
-def back_off(counts: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """Probability of each word (column) after each context (row); every row sums to 1."""
-    factors = np.append(discounts(counts), 1.0)
-    total = counts.sum(axis=1, keepdims=True)
-    seen = counts * factors[np.minimum(counts, RELIABLE + 1).astype(int)] / np.maximum(total, 1)
-    unseen = np.where(counts == 0, single, 0.0)
-    left, reach = 1 - seen.sum(axis=1, keepdims=True), unseen.sum(axis=1, keepdims=True)
-    # Where every word was seen there is nothing to back off to, and the discounts are given back.
-    return np.where(reach > 0, seen + unseen * left / np.where(reach > 0, reach, 1), seen / np.maximum(1 - left, 1e-300))
+def _look_up(rows: DataFrame, key: str, words: DataFrame, held_from: int, *columns: str) -> DataFrame:
+    """``rows`` with ``columns`` of the word in ``key``; frequent words are sent to the rows."""
+    told = words.select(F.col("word").alias(key), "times", *columns)
+    frequent = F.broadcast(told.where(F.col("times") >= held_from).drop("times"))
+    others = told.where(F.col("times") < held_from).drop("times")
+    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(others, key))
+
+
+def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted array ``known``, else its length."""
+    at = np.searchsorted(known, words)
+    return np.where(known[np.minimum(at, len(known) - 1)] == words, at, len(known)) if len(known) else at
+
+
+def _sorted(rows: DataFrame) -> tuple[np.ndarray, ...]:
+    """The columns as arrays in the order of the first, a hash; the others get a last 0 for what is missing."""
+    keys, *values = (c.to_numpy() for c in rows.toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], *(np.append(v[order], 0) for v in values)
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -108,47 +129,60 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     words of ``training`` and one unseen word.  Null and empty texts are one
     end.  ``doc_id`` is unique.  Without training texts all words are unseen.
     """
-    counted = _count_words(training).checkpoint()
-    n_train, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counted.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow().to_pandas()
-    top["word"] = top["word"].to_numpy(np.int64).view(np.uint64)
-    frequent = top.head(CONTEXT_WORDS).sort_values("word")
-    contexts = frequent["word"].to_numpy(np.uint64)
-    held = top.sort_values("word")
-    held_words, held_counts = held["word"].to_numpy(np.uint64), held["n"].to_numpy(np.int64)
-
-    # Single words: the frequent ones, then the class of all others with one unseen word.
-    others, other_words = n_train - int(frequent["n"].sum()), n_words - len(frequent)
-    single = (np.append(frequent["n"].to_numpy(float), others + other_words + 1.0)) / (n_train + other_words + 1)
-    model = np.log10(np.maximum(back_off(_count_pairs(training, contexts), single), 1e-300)).astype(np.float32)
-    spread, in_class = float(n_train + n_words + 1), float(others + other_words + 1)
-    size = len(contexts) + 1
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((contexts, model, held_words, held_counts))
+    pairs = _written(_count_pairs(training), "word-pairs")
+    counted = _written(pairs.groupBy("word").agg(F.sum("n").alias("times")), "words")
+    n_train, n_words = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    spread = float(n_train + n_words + 1)
+    levels = _levels(pairs)
+    words_from = _held_from(_levels(counted.select(F.col("times").alias("n"))), HELD_WORDS)
+    pairs_from = _held_from(levels, HELD_PAIRS)
+
+    # What the seen pairs of a context leave to the unseen ones, over the single-word probability of those.
+    n = F.col("n")
+    factors = F.array(*[F.lit(float(f)) for f in discounts(levels)])
+    discounted = n * F.when(n <= RELIABLE, F.get(factors, F.least(n, F.lit(RELIABLE)).cast("int"))).otherwise(1.0)
+    single = counted.withColumn("plus", F.log10(F.col("times") + 1))
+    # A context without any discounted pair counts one occurrence more, so that unseen pairs stay possible.
+    total = F.sum("n") + F.when(F.min("n") > RELIABLE, 1).otherwise(0)
+    contexts = _look_up(pairs, "word", counted.withColumn("weight", F.col("times") + 1), words_from, "weight").groupBy(
+        F.col("context").alias("word")).agg(
+        F.log10(total).alias("log_total"),
+        F.log10((1 - F.sum(discounted) / total) / (1 - F.sum("weight") / spread)).alias("back_off"))
+    words = _written(single.join(contexts, "word"), "word-contexts")
+
+    def gains(some: DataFrame) -> DataFrame:
+        """(key, gain): how much more a seen pair says than backing off from it would."""
+        told = _look_up(_look_up(some, "word", words, words_from, "plus"), "context", words, words_from, "log_total", "back_off")
+        backed_off = F.col("back_off") + F.col("plus") - float(np.log10(spread))
+        return told.select(_pair_key().alias("key"), (F.log10(discounted) - F.col("log_total") - backed_off).alias("gain"))
+
+    shared = docs.sparkSession.sparkContext.broadcast((
+        *_sorted(words.where(F.col("times") >= words_from).select("word", "plus", "back_off")),
+        *_sorted(gains(pairs.where(n >= pairs_from)))))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        contexts, model, held_words, held_counts = shared.value
-        counts = np.append(held_counts, 0)
+        held_words, plus, back_off, held_pairs, gain = shared.value
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 words = tokens(text)
-                at, place = _places(words, contexts), _places(words, held_words)
-                told = place < len(held_words)
-                n = counts[place]
-                total = float(model[np.concatenate([[size], at[:-1]]), at].sum(dtype=float))
-                total += float(np.log10((n[told & (at == size - 1)] + 1) / in_class).sum())
-                out.append((doc_id, len(words), int(told.sum()), float(np.log10((n[told] + 1) / spread).sum()), total,
-                            words[~told].view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    scored = docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>").checkpoint()
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counted, "word", "left")
-    plus = F.coalesce("n", F.lit(0)) + 1
-    added = rare.groupBy("doc_id").agg(F.count("n").alias("more_known"), F.sum(F.log10(plus / spread)).alias("more_base"),
-                                       F.sum(F.log10(plus / in_class)).alias("more_score"))
+                keys = _pair_keys(np.roll(words, 1), words)
+                word_at, pair_at = _places(words, held_words), _places(keys, held_pairs)
+                base = float(plus[word_at].sum() - len(words) * np.log10(spread))
+                # Every word is a context once: the end is that of the first word.
+                total = base + float(back_off[word_at].sum() + gain[pair_at].sum())
+                missing = np.concatenate([words[word_at == len(held_words)], keys[pair_at == len(held_pairs)]])
+                out.append((doc_id, len(words), int((word_at < len(held_words)).sum()), base, total, missing.view(np.int64)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "base_score", "score", "missing"])
+
+    scored = _written(docs.select("doc_id", "text").mapInPandas(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, missing array<long>"), "scores")
+    rare = words.where(F.col("times") < words_from).select(
+        F.col("word").alias("key"), F.lit(1).alias("known"), F.col("plus").alias("base"), (F.col("plus") + F.col("back_off")).alias("more"))
+    rare = rare.union(gains(pairs.where(n < pairs_from)).select("key", F.lit(0), F.lit(0.0), "gain"))
+    added = scored.select("doc_id", F.explode("missing").alias("key")).join(rare, "key").groupBy("doc_id").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("more").alias("more_score"))
     plus_more = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("rare").join(added, "doc_id", "left").select(
+    return scored.drop("missing").join(added, "doc_id", "left").select(
         "doc_id", "n_tokens", plus_more("n_known", "more_known"), F.lit(n_train).cast("long").alias("train_tokens"),
         plus_more("base_score", "more_base"), plus_more("score", "more_score"))

@@ -118,11 +118,38 @@ def test_fingerprints_agree_inside_equal_passages(docs):
     assert fingerprints.likeness(one, moved) > 0.9 > 0.2 > fingerprints.likeness(one, other)
 
 
-def test_back_off_rows_sum_to_one():
-    counts = np.random.default_rng(1).poisson(0.7, (30, 29)).astype(float)
-    counts[3], counts[4] = 0, 5
-    single = np.full(29, 1 / 29)
-    assert np.allclose(language_model.back_off(counts, single).sum(axis=1), 1)
+@pytest.mark.parametrize("held", [1 << 18, 40])
+def test_language_model_equals_brute_force_over_all_pairs(spark, monkeypatch, held):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(language_model, "HELD_WORDS", held)
+    monkeypatch.setattr(language_model, "HELD_PAIRS", held)
+    # More words than any short list of frequent ones holds, each with a partner of its own.
+    known = [f"{text(i, 9)} left{i} right{i} left{i} right{i}" for i in range(1500)] + ["always so"] * 20
+    asked = known[::300] + ["left7 right7", "left7 right8", "always new", "so", "new new", ""]
+    pairs, words = Counter(), Counter()
+    for t in known:
+        said = [None, *t.split(), None]
+        pairs.update(zip(said, said[1:]))
+        words.update(said[1:])
+    factors = language_model.discounts(Counter(pairs.values()))
+    single = {w: (n + 1) / (sum(words.values()) + len(words) + 1) for w, n in words.items()}
+    single["new"] = 1 / (sum(words.values()) + len(words) + 1)
+
+    def after(context):
+        seen = {w: n for (c, w), n in pairs.items() if c == context}
+        total = sum(seen.values()) + (min(seen.values(), default=0) > language_model.RELIABLE)
+        odds = {w: n * (factors[n] if n <= language_model.RELIABLE else 1) / total for w, n in seen.items()}
+        weight = (1 - sum(odds.values())) / (1 - sum(single[w] for w in seen))
+        odds = {w: odds.get(w, weight * p) for w, p in single.items()}
+        assert sum(odds.values()) == pytest.approx(1)
+        return odds
+
+    frame = spark.createDataFrame(list(enumerate(asked + known)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(frame, frame.where(f"doc_id >= {len(asked)}")).collect()}
+    for i, t in enumerate(asked):
+        said = [None, *t.split(), None]
+        assert got[i] == pytest.approx(sum(np.log10(after(c)[w]) for c, w in zip(said, said[1:])))
+    assert got[5] > got[6] + 1
 
 
 def test_language_model_counts(docs):
