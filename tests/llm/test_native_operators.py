@@ -80,3 +80,25 @@ def test_reparameterised_question_is_found_and_mere_shape_is_not(spark):
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id int, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(docs, benchmark).collect()} == {(1, 7), (3, 7)}
     assert decontaminate.remove_contaminated(docs, benchmark.where("false")).count() == docs.count()
+
+
+def test_question_in_capitals_is_found(spark):
+    ensure_checkpoint_dir(spark)
+    item = "A train with 40 wagons leaves Arlow at noon and each of the wagons carries 12 kg of grain"
+    docs = spark.createDataFrame([(1, f"so then. {item.upper()} and so on"), (2, item.lower()), (3, "SOMETHING ELSE " * 9)],
+                                 "doc_id int, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "Yes")], "item_id int, text string")
+    assert {tuple(r) for r in decontaminate.find_contamination(docs, benchmark).collect()} == {(1, 7, 1.0), (2, 7, 1.0)}
+
+
+def test_question_is_found_with_a_word_more_less_or_replaced(spark):
+    ensure_checkpoint_dir(spark)
+    item = ("A train with 40 wagons leaves Arlow at noon and each of the wagons carries 12 kg of grain to the mill "
+            "where it is ground").split()
+    other = [{"40": "55", "Arlow": "Brint", "12": "90"}.get(w, w) for w in item]
+    texts = [" ".join(other).replace("Brint", "New Brint"), " ".join(other[:12] + ["very"] + other[12:]),
+             " ".join(other[:12] + other[13:]), " ".join(other[:12] + ["some"] + other[13:]),
+             " ".join(other[:8]) + " but nothing more of the question is said after that"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    assert {r.doc_id for r in decontaminate.find_contamination(docs, benchmark).collect()} == {0, 1, 2, 3}
