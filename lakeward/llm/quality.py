@@ -28,19 +28,33 @@ BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 # Stand-ins: one ends every text, one is said for each word that repeats the word before it.
 END, AGAIN = "</s>", "<again>"
-# Only the two ends of longer words have n-grams, so a text without spaces stays cheap.
-MAX_WORD = 40
+# Longer words, such as texts in scripts without spaces, are hashed in blocks of characters and not cached.
+LONG_WORD, BLOCK = 78, 1 << 16
 CACHED_WORDS = 200_000
+CRC_TABLE = np.array([crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], np.uint32)
 
 
-def word_features(word: str) -> list[int]:
+def _block_features(text: str, n: int) -> np.ndarray:
+    """Buckets of all n-grams of a text: their CRC-32, one byte of each n-gram at a time."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))  # of characters
+    first, length = starts[:-n], starts[n:] - starts[:-n]
+    state = np.full(len(first), n ^ 0xFFFFFFFF, np.uint32)
+    for k in range(length.max(initial=0)):
+        more = np.flatnonzero(length > k)
+        now = state[more]
+        state[more] = CRC_TABLE[(now ^ data[first[more] + k]) & 0xFF] ^ (now >> 8)
+    return ((state ^ 0xFFFFFFFF) % BUCKETS).astype(np.int32)
+
+
+def word_features(word: str) -> list[int] | np.ndarray:
     """Buckets of the word and of its character n-grams, with start and end marks."""
     marked = f"<{word}>"
     found = [crc32(word.encode()) % BUCKETS]
-    parts = [marked] if len(marked) <= 2 * MAX_WORD else [marked[:MAX_WORD], marked[-MAX_WORD:]]
-    for part in parts:
-        found += [crc32(part[i:i + n].encode(), n) % BUCKETS for n in SIZES for i in range(len(part) - n + 1)]
-    return found
+    if len(word) > LONG_WORD:
+        return np.concatenate([np.array(found, np.int32)] + [
+            _block_features(marked[at:at + BLOCK + n - 1], n) for n in SIZES for at in range(0, len(marked) - n + 1, BLOCK)])
+    return found + [crc32(marked[i:i + n].encode(), n) % BUCKETS for n in SIZES for i in range(len(marked) - n + 1)]
 
 
 def word_counts(text: str | None) -> Counter:
@@ -79,6 +93,8 @@ class QualityModel:
 
             def vote(word: str) -> tuple[float, int]:
                 features = word_features(word)
+                if len(word) > LONG_WORD:
+                    return float(learned[features].sum(dtype=float)), len(features)
                 if len(known) >= CACHED_WORDS:
                     known.clear()
                 known[word] = found = (sum(map(votes.__getitem__, features)), len(features))

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -172,3 +173,17 @@ def test_quality_learns_from_labels_and_scores_odd_texts(spark, docs):
     assert all((r.score > 0.5) == r.quality for r in quality.score_quality(frame, model).where("doc_id % 5 = 0").collect())
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs[0], model).collect())
     assert quality.learn_quality(frame, frame.where("false").select("doc_id", "quality")).bias == 0
+
+
+@pytest.mark.parametrize("block", [quality.BLOCK, 50])
+def test_quality_reads_the_whole_of_a_text_without_spaces(spark, monkeypatch, block):
+    monkeypatch.setattr(quality, "BLOCK", block)
+    for word in ("", "a", "x" * 78, "日本語é🎉a" * 40, text(7).replace(" ", "")):
+        grams = [(f"<{word}>"[i:i + n], n) for n in quality.SIZES for i in range(len(word) + 3 - n)]
+        assert sorted(quality.word_features(word)) == sorted(
+            crc32(g.encode(), n) % quality.BUCKETS for g, n in [(word, 0), *grams])
+    ends = "語" * 100
+    rows = [(i, ends + "".join(random.Random(i).choices("良好文章" if i % 2 else "悪劣雑音", k=300)) + ends, i % 2) for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn_quality(frame, frame.where("doc_id < 60").select("doc_id", "quality"))
+    assert all((r.score > 0.5) == r.quality for r in quality.score_quality(frame, model).where("doc_id >= 60").collect())
