@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import chat, decontaminate, fingerprints, language_model, near_duplicates, pieces, pii, quality, repeats, urls
+from lakeward.llm import (
+    chat, decontaminate, embedding_duplicates, fingerprints, hard_negatives, language_model, near_duplicates, pieces, pii,
+    quality, repeats, urls, whitening)
 from lakeward.session import ensure_checkpoint_dir
 
 HOST_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -102,3 +104,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of the rest."""
     return repeats.remove_repeats(_read(spark, tables_dir, "documents")).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, fitted on the distinct ones."""
+    return whitening.whiten(_read(spark, tables_dir, "embeddings"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every embedding, and whether it is the one to keep."""
+    found = embedding_duplicates.group_near_duplicates(_read(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def embedding_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the positives of every fiftieth id."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
