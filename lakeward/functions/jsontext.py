@@ -225,3 +225,38 @@ def pretty_json_text(text: str | None) -> str | None:
 @F.pandas_udf(StringType())
 def pretty_json_udf(texts: pd.Series) -> pd.Series:
     return texts.map(pretty_json_text)
+
+
+# ---------------------------------------------------------------------------
+# Comparing documents by value.
+
+def _canonical(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{_canonical(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_canonical, value)) + "]"
+    if isinstance(value, Decimal):
+        sign, digits, exponent = value.as_tuple()
+        text = "".join(map(str, digits)).lstrip("0")
+        kept = text.rstrip("0")
+        return f"{'-' * sign}{kept}e{exponent + len(text) - len(kept)}" if kept else "0"
+    return json.dumps(value)
+
+
+def canonical_json_text(text: str | None) -> str | None:
+    """One spelling for all documents of equal value; a text that is no JSON value stands for itself.
+
+    Key order, white space, escapes and the spelling of numbers don't matter, and of
+    repeated keys the last one counts.
+    """
+    if text is None:
+        return None
+    try:
+        return _canonical(json.loads(text, parse_constant=_reject_constant, parse_float=Decimal, parse_int=Decimal))
+    except (ValueError, ArithmeticError, RecursionError):
+        return "not JSON: " + text
+
+
+@F.pandas_udf(StringType())
+def canonical_json_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(canonical_json_text)

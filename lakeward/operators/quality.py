@@ -249,10 +249,13 @@ def candidate_rule_flags(candidates: DataFrame, entities: DataFrame) -> DataFram
     return out.fillna(False, subset=["bad_metadata", "bad_repeated_key", "bad_unknown_entity"])
 
 
+def broken_rules() -> Column:
+    """The names of the rules whose flag is set, in report order."""
+    return F.array_compact(F.array(*[F.when(F.col(f"bad_{r}"), F.lit(r)) for r in CANDIDATE_RULES]))
+
+
 def validate_candidates(candidates: DataFrame, entities: DataFrame) -> DataFrame:
     """Candidates breaking at least one rule, with the rule names in report order."""
     flags = candidate_rule_flags(candidates, entities)
-    rules = F.array_compact(F.array(*[F.when(F.col(f"bad_{r}"), F.lit(r))
-                                      for r in CANDIDATE_RULES]))
-    return (flags.select("candidate_id", "run_id", rules.alias("rules"))
+    return (flags.select("candidate_id", "run_id", broken_rules().alias("rules"))
             .filter(F.size("rules") > 0))
