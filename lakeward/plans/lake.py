@@ -43,20 +43,6 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """Number of files below ``path`` but for unfinished writes (0 when it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not (name.startswith(".lakeward-") and name.endswith(".tmp")):
-            n += 1
-    return n
-
-
 class Lake:
     """Catalog, log and entities of one lake root, as of its latest commit."""
 

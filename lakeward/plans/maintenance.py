@@ -14,10 +14,11 @@ from lakeward.operators import audit as au
 from lakeward.operators import merge as mg
 from lakeward.operators import quality as q
 from lakeward.operators.zones import load_zones
-from lakeward.plans.lake import Lake, count_files, make_dirs, path_exists
+from lakeward.plans.lake import Lake, make_dirs, path_exists
 from lakeward.plans.register import last_log_id, run_verdicts
 from lakeward.session import ensure_checkpoint_dir
 from lakeward.sources import objects as obj
+from lakeward.sources.lake_root import list_lake_root
 
 
 def _seed_upsert(current: DataFrame, seed: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def init_lake(spark: SparkSession, root: str, zones: DataFrame, seed: DataFrame)
         empty_catalog = spark.createDataFrame([], schemas.CATALOG_FILES) if fresh else None
         empty_log = spark.createDataFrame([], schemas.INGESTION_LOG) if fresh else None
         lake.publish(catalog=empty_catalog, log_rows=empty_log, entities=upserted)
-    zone_rows = [("zone", b, count_files(spark, lake.zone_path(b))) for b in buckets]
+    stored = list_lake_root(spark, root).filter(F.col("bucket_name").isin(buckets)).groupBy("bucket_name").count()
+    counts = {r.bucket_name: r["count"] for r in stored.collect()}
+    zone_rows = [("zone", b, counts.get(b, 0)) for b in buckets]
     tables = [("table", "entities", lake.entities().count()),
               ("table", "catalog_files", lake.catalog().count()),
               ("table", "ingestion_log", lake.log().count())]
