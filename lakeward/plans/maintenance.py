@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeward import config, schemas
 from lakeward.functions import columns as C
 from lakeward.operators import audit as au
+from lakeward.operators import documents as docs
 from lakeward.operators import merge as mg
 from lakeward.operators import quality as q
 from lakeward.operators.zones import load_zones
@@ -214,3 +215,17 @@ def merge_double_catalogued_files(lake: Lake, now: dt.datetime) -> DataFrame:
         lake.publish(catalog=catalog, extras={"log_snapshot": log.select(*schemas.INGESTION_LOG.fieldNames())})
     counts = lake.log().filter("file_id IS NOT NULL").groupBy("file_id").agg(F.count_distinct("log_id").alias("log_rows"))
     return lake.catalog().join(counts, "file_id", "left").fillna(0, subset=["log_rows"])
+
+
+def rebuild_entities_from_raw(lake: Lake, objects: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every entity as its latest raw document says, published with a list of the documents that can't be used.
+
+    The lake's tables ``rebuilt_entities`` and ``unusable_documents`` (location and reason) hold both results;
+    the entity table itself, which has columns that raw documents lack, stays as it is.
+    """
+    ensure_checkpoint_dir(lake.spark)
+    read = docs.read_documents(docs.raw_documents(objects, zones)).checkpoint()
+    rebuilt = docs.latest_entities(read)
+    unusable = read.filter(F.col("reason").isNotNull()).select("bucket_name", "object_key", "modified_at", "reason")
+    commit = lake.publish(extras={"rebuilt_entities": rebuilt, "unusable_documents": unusable})
+    return lake.appended_extra("rebuilt_entities", commit, rebuilt.schema)
