@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
@@ -24,8 +25,6 @@ from lakeward._executor import ship_module
 ship_module(__name__)
 
 JSON_WHITESPACE = " \t\n\r"
-# Digits of the largest number that is written out.
-MAX_DIGITS = 4000
 
 # Outcome of inspecting one text: does a JSON value start it, is that value an
 # object, does any object repeat a key, does anything but white space follow,
@@ -42,15 +41,28 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def _read_float(digits: str):
-    """A number with a fraction or exponent; one beyond a float's range stays exact, as an integer."""
+class Digits(str):
+    """A number that no float or integer of Python's usual size can hold, as the digits it was written with."""
+
+
+def _read_float(digits: str) -> float | Digits:
+    """A number with a fraction or exponent."""
     value = float(digits)
-    if not math.isinf(value):
-        return value
-    exact = Decimal(digits)
-    if exact.adjusted() > MAX_DIGITS:
-        raise ValueError(f"number too large: {digits[:40]}")
-    return int(exact)
+    lost = math.isinf(value) or value == 0 and digits.lower().partition("e")[0].strip("-0.")
+    return Digits(digits) if lost else value
+
+
+def _read_int(digits: str) -> int | Digits:
+    return int(digits) if len(digits) <= sys.int_info.str_digits_check_threshold else Digits(digits)
+
+
+def _compact(value) -> str:
+    """Like ``json.dumps`` without spaces, for values that hold ``Digits``."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return str(value) if isinstance(value, Digits) else json.dumps(value, ensure_ascii=False)
 
 
 def _quoted(text: str) -> str:
@@ -66,7 +78,7 @@ def inspect_text(text):
     """Inspect one text; see ``INSPECTION`` for the fields."""
     if text is None:
         return (False, False, False, False, False, None)
-    seen_duplicate = []
+    seen_duplicate, long_numbers = [], []
 
     def pairs_hook(pairs):
         obj = {}
@@ -77,7 +89,16 @@ def inspect_text(text):
             obj[key] = value
         return obj
 
-    decoder = json.JSONDecoder(object_pairs_hook=pairs_hook, parse_constant=_reject_constant, parse_float=_read_float)
+    def number(read):
+        def noted(digits):
+            value = read(digits)
+            if isinstance(value, Digits):
+                long_numbers.append(value)
+            return value
+        return noted
+
+    decoder = json.JSONDecoder(object_pairs_hook=pairs_hook, parse_constant=_reject_constant,
+                               parse_float=number(_read_float), parse_int=number(_read_int))
     start = 0
     while start < len(text) and text[start] in JSON_WHITESPACE:
         start += 1
@@ -87,10 +108,10 @@ def inspect_text(text):
         return (False, False, False, False, False, None)
     trailing = text[end:].strip(JSON_WHITESPACE) != ""
     is_object = isinstance(value, dict)
-    numeric_id = (is_object and isinstance(value.get("id"), (int, float))
+    numeric_id = (is_object and isinstance(value.get("id"), (int, float, Digits))
                   and not isinstance(value.get("id"), bool))
     try:
-        compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+        compact = _compact(value) if long_numbers else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
         compact.encode("utf-8")  # a lone surrogate is no text
     except (ValueError, RecursionError):
         return (False, False, False, False, False, None)
@@ -201,6 +222,8 @@ def _pretty(value, indent: str, out: list) -> None:
         out.append(indent + "]")
     elif value is None:
         out.append("null")
+    elif isinstance(value, Digits):
+        out.append(value)
     elif isinstance(value, str):
         out.append(_quoted(value))
     else:
@@ -214,7 +237,7 @@ def pretty_json_text(text: str | None) -> str | None:
     if text.startswith("\ufeff"):
         text = text[1:]
     try:
-        value = json.loads(text, parse_constant=_reject_constant, parse_float=_read_float)
+        value = json.loads(text, parse_constant=_reject_constant, parse_float=_read_float, parse_int=_read_int)
         out: list = []
         _pretty(value, "", out)
     except (ValueError, RecursionError):

@@ -88,7 +88,7 @@ def latest_status_per_file(log: DataFrame, files: DataFrame) -> DataFrame:
                 .groupBy("file_id")
                 .agg(F.max(F.struct("processed_at", "log_id", "status")).alias("last"),
                      F.count_distinct("log_id").alias("events")))
-    return (files.select("file_id").join(per_file, "file_id", "left")
+    return (files.select("file_id").distinct().join(per_file, "file_id", "left")
             .select("file_id", F.col("last.status").alias("status"),
                     F.col("last.processed_at").alias("processed_at"),
                     F.col("last.log_id").alias("log_id"),

@@ -282,8 +282,8 @@ def upsert_returning(catalog: DataFrame, incoming: DataFrame, now: dt.datetime)
                           "checksum_sha256", "inserted")
 
 
-def merge_double_rows(catalog: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """The catalog with one row per (bucket, key), and the ids given up: (file_id, kept_id).
+def merge_double_rows(catalog: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The catalog with one row per (bucket, key), the ids given up (file_id, kept_id), and the keys that had several rows.
 
     Rows at one location become the earliest created one, as if the others had
     updated it: the replaceable columns come from the latest ingestion.  Equal
@@ -299,7 +299,7 @@ def merge_double_rows(catalog: DataFrame, now: dt.datetime) -> tuple[DataFrame,
     given_up = (rows.select("file_id", *KEY).join(merged.select(*KEY, F.col("k.file_id").alias("kept_id")), KEY)
                 .filter("file_id != kept_id").select("file_id", "kept_id"))
     single = catalog.select(*CATALOG_COLUMNS).join(double, KEY, "left_anti").select(*CATALOG_COLUMNS)
-    return single.unionByName(kept), given_up
+    return single.unionByName(kept), given_up, double
 
 
 def touch_updated_at(catalog: DataFrame, incoming: DataFrame, now: dt.datetime) -> DataFrame:

@@ -6,6 +6,8 @@ follows moves 100-byte descriptors, not content.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,30 +54,22 @@ def find_orphan_uploads(objects: DataFrame, files: DataFrame, candidates: DataFr
 def zone_storage_usage(files: DataFrame, objects: DataFrame, zones: DataFrame) -> DataFrame:
     """Bytes per (zone, file type) as catalogued and as stored, plus uncatalogued bytes."""
     stored = obj.sizes(objects)
-    groups = (files.select("bucket_name", "file_type")
-              .unionByName(zones.select("bucket_name", "file_type")).distinct())
-    catalogued = (files.groupBy("bucket_name", "file_type")
-                  .agg(F.count(F.lit(1)).alias("catalogued_files"),
-                       F.sum(F.when(F.col("size_bytes") >= 0, F.col("size_bytes")))
-                       .alias("catalogued_bytes")))
-    named = (files.select("bucket_name", "file_type", "object_key").distinct()
-             .join(stored, ["bucket_name", "object_key"], "inner")
-             .groupBy("bucket_name", "file_type").agg(F.sum("size_bytes").alias("stored_bytes")))
-    typed = (groups.join(catalogued, ["bucket_name", "file_type"], "left")
-             .join(named, ["bucket_name", "file_type"], "left"))
-    loose = (stored.join(files.select("bucket_name", "object_key"),
-                         ["bucket_name", "object_key"], "left_anti")
-             .groupBy("bucket_name").agg(F.sum("size_bytes").alias("stored_bytes")))
-    untyped = (stored.select("bucket_name").distinct()
-               .join(loose, "bucket_name", "left")
-               .select("bucket_name", F.lit(None).cast("string").alias("file_type"),
-                       F.lit(0).alias("catalogued_files"), F.lit(0).alias("catalogued_bytes"),
-                       "stored_bytes"))
-    out = typed.unionByName(untyped)
-    return out.select("bucket_name", "file_type",
-                      F.coalesce("catalogued_files", F.lit(0)).cast("long").alias("catalogued_files"),
-                      F.coalesce("catalogued_bytes", F.lit(0)).cast("long").alias("catalogued_bytes"),
-                      F.coalesce("stored_bytes", F.lit(0)).cast("long").alias("stored_bytes"))
+    key = ["bucket_name", "object_key"]
+    amounts = ["catalogued_files", "catalogued_bytes", "stored_bytes"]
+
+    def part(rows: DataFrame, **given) -> DataFrame:
+        return rows.select("bucket_name", "file_type", *[given.get(a, F.lit(0)).cast("long").alias(a) for a in amounts])
+
+    # Every row adds to one (bucket, file type); grouping, unlike a join, keeps NULL types together.
+    no_type = F.lit(None).cast("string")
+    parts = [
+        part(zones),
+        part(files, catalogued_files=F.lit(1), catalogued_bytes=F.when(F.col("size_bytes") >= 0, F.col("size_bytes"))),
+        part(files.select("bucket_name", "file_type", "object_key").distinct().join(stored, key), stored_bytes=F.col("size_bytes")),
+        part(stored.select("bucket_name").distinct().withColumn("file_type", no_type)),
+        part(stored.join(files.select(*key), key, "left_anti").withColumn("file_type", no_type), stored_bytes=F.col("size_bytes"))]
+    return reduce(DataFrame.unionByName, parts).groupBy("bucket_name", "file_type").agg(
+        *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in amounts])
 
 
 def duplicate_content(objects: DataFrame) -> DataFrame:

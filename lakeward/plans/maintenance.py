@@ -207,9 +207,8 @@ def merge_double_catalogued_files(lake: Lake, now: dt.datetime) -> DataFrame:
     the number of distinct log ids of each file.
     """
     ensure_checkpoint_dir(lake.spark)
-    catalog, given_up = mg.merge_double_rows(lake.catalog(), now)
-    given_up = given_up.checkpoint()
-    if not given_up.isEmpty():
+    catalog, given_up, double = mg.merge_double_rows(lake.catalog(), now)
+    if not double.isEmpty():
         log = (lake.log().join(given_up, "file_id", "left")
                .withColumn("file_id", F.coalesce("kept_id", "file_id")))
         lake.publish(catalog=catalog, extras={"log_snapshot": log.select(*schemas.INGESTION_LOG.fieldNames())})

@@ -10,6 +10,7 @@ task never re-fetches into an already used result.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -45,15 +46,15 @@ class UrllibTransport:
     def fetch_many(self, urls: list, attempt: int) -> list:
         out = []
         for url in urls:
-            request = urllib.request.Request(url, headers=self.headers)
             try:
+                request = urllib.request.Request(url, headers=self.headers)
                 with urllib.request.urlopen(request, timeout=self.timeout) as resp:
                     out.append((resp.status, resp.headers.get("Content-Type"),
                                 resp.read().decode("utf-8", errors="replace")))
             except urllib.error.HTTPError as err:
                 out.append((err.code, err.headers.get("Content-Type") if err.headers else None,
                             err.read().decode("utf-8", errors="replace")))
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except (OSError, ValueError, http.client.HTTPException):  # no answer, or no URL that can be asked
                 out.append((None, None, None))
         return out
 

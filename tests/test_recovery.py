@@ -1,8 +1,10 @@
 """Commits after a crash, resumed runs, and odd values that must not stop a job."""
 
+import json
 import datetime as dt
 import xml.dom.minidom
 
+from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lakeward.functions import columns as C
@@ -60,6 +62,6 @@ def test_odd_json_affects_only_its_own_row():
     # Texts damaged on purpose: half a surrogate pair, a huge number, deep nesting.
     half, huge, deep = '{"a":"\\ud800","a":1}', '{"a":1,"a":1e999}', "[" * 100_000
     assert pretty_json_text('{"a":"\\ud800"}') == '{\n  "a": "\\ud800"\n}'
-    assert str(10 ** 999) in pretty_json_text('{"a":1e999}')
+    assert json.loads(pretty_json_text('{"a":1e999}'), parse_float=Decimal)["a"] == 10 ** 999
     assert pretty_json_text(deep) is None and not inspect_text(deep)[0]
     assert inspect_text(half)[0] and inspect_text(huge)[2]
