@@ -139,6 +139,19 @@ def _confirm(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int)
     return both.where(F.col("shared") * 100 >= union * percent).select("a", "b").checkpoint()
 
 
+def _fewer_links(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Links that give the same components as ``links``, of which each has a leader at one end at least.
+
+    Leaders are joined among themselves first.  Then a text needs only one link to each group of
+    joined leaders, however many of these it is similar to.
+    """
+    among = links.join(leaders.toDF("a"), "a", "left_semi").join(leaders.toDF("b"), "b", "left_semi")
+    roots = connected_components(among)
+    moved = (links.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+             .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    return moved.where("a != b").distinct().union(roots.toDF("a", "b")).checkpoint()
+
+
 def _pairs_around_pivots(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different roots around one pivot that may be similar enough.
 
@@ -202,7 +215,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
              .select(*ordered(F.col("id"), F.col("leader.id"))).distinct().checkpoint())
-    links = _confirm(first, sets, whole, percent)
+    links = _fewer_links(_confirm(first, sets, whole, percent), leaders.select("leader.id").distinct())
     roots = connected_components(links)
 
     # What no leader has joined: members of one bucket that are still in different components.  A
