@@ -1,10 +1,10 @@
 """Commits after a crash, resumed runs, and odd values that must not stop a job."""
 
-import json
 import datetime as dt
+import json
 import xml.dom.minidom
-
 from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from lakeward.functions import columns as C
