@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward import config
+
 WINDOW = 8
 MIN_SHARE = 0.5
 # A window made mostly of placeholders says nothing.
@@ -131,8 +133,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     suspects = hashed.select("doc_id", F.explode(F.concat(*[keys(*s) for s in sizes])).alias("key")).join(
         item_windows.select("key").distinct(), "key", "left_semi").select("doc_id").distinct().checkpoint()
 
-    again = _forms(_texts(docs.join(suspects, "doc_id", "left_semi"), "doc_id"), "doc_id").select(
-        "doc_id", "template", "said", _hashes("tokens").alias("tokens"))
+    # The ids of few suspects go to every task, so that no text is shuffled to pick out theirs.
+    picked = F.broadcast(suspects) if suspects.count() <= config.BROADCAST_MAX_KEYS else suspects
+    again = _forms(_texts(docs.join(picked, "doc_id", "left_semi"), "doc_id"), "doc_id").select(
+        "doc_id", "template", "said", _hashes("tokens").alias("tokens")).checkpoint()
     matched = None
     for template, size in sizes:
         places = again.where(F.col("template") == template).select("*", F.posexplode(F.transform(
