@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from lakeward._executor import ship_module
 
@@ -139,7 +140,7 @@ def with_next(rows: DataFrame, parts: int) -> DataFrame:
     return placed.withColumn("next", F.lead(F.struct(*rows.columns)).over(window)).where("_at.copy = 0").drop("_at")
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Texts compressed for the shuffle, which takes a third off what Spark's own fast compression leaves."""
     for texts in batches:
