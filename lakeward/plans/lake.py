@@ -43,6 +43,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies right in a folder (none when it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class Lake:
     """Catalog, log and entities of one lake root, as of its latest commit."""
 

@@ -1,11 +1,16 @@
-"""Streaming: audit totals where late rows count and copies do not, and first-arrival staging."""
+"""Streaming: audit totals where late rows count and copies do not, and rows staged while their run is open."""
 
 import datetime as dt
+import os
 import tempfile
 
+from pyspark.sql.types import StructType
+
 from lakeward import schemas
 from lakeward.operators.audit import run_outcomes
-from lakeward.streaming import log_totals
+from lakeward.plans.lake import Lake
+from lakeward.streaming import ingest, log_totals
+from lakeward.streaming.staging import last_open_rows, stage_open
 
 T = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -37,15 +42,33 @@ def test_stream_totals_equal_batch_totals_across_a_restart(spark):
     assert (one[1].succeeded, one[1].skipped, one[1].files, one[1].bytes) == (3, 1, 2, 30)
 
 
-def test_first_arrivals_are_staged_once_and_batches_replay(spark):
-    import os
-    from lakeward.streaming.staging import stage_first_arrivals, staged
-    schema = "k bigint, v string"
+def test_micro_batches_carry_open_rows_only_and_replay(spark):
+    schema = StructType().add("k", "long").add("v", "string")
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
-    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema)
-    second = spark.createDataFrame([(2, "b"), (3, "c"), (3, "c")], schema)
-    stage_first_arrivals(first, path, 0, "k", schema)
-    stage_first_arrivals(second, path, 1, "k", schema)
-    stage_first_arrivals(second, path, 1, "k", schema)
-    got = sorted(tuple(r) for r in staged(spark, path, schema).collect())
-    assert got == [(1, "a", 0), (2, "b", 0), (3, "c", 1)]
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    is_open = lambda rows: rows.where("v = 'open'")
+    stage_open(batch((1, "open"), (2, "done")), path, 0, schema, is_open)
+    for _ in range(2):  # the second micro-batch stops after staging and runs again
+        got = stage_open(batch((3, "open"), (4, "done")), path, 1, schema, is_open)
+    assert sorted(map(tuple, got.collect())) == [(1, "open", 0), (3, "open", 1), (4, "done", 1)]
+    stage_open(batch(), path, 2, schema, is_open)
+    assert sorted(map(tuple, last_open_rows(spark, path, schema).collect())) == [(1, "open", 0), (3, "open", 1)]
+    assert last_open_rows(spark, path + "-missing", schema).count() == 0
+
+
+def test_lines_delivered_again_are_ingested_once(spark):
+    # Made-up lines: the second file repeats a line of the first, whose run is registered by then.
+    root = tempfile.mkdtemp(prefix="lakeward-stream-")
+    lake = Lake(spark, f"{root}/lake")
+    lake.publish(entities=spark.createDataFrame([(1, "one", 1, "p", None, T)], schemas.ENTITIES))
+    runs = spark.createDataFrame([(r, f"t{r}", "batch", f"2026010{r}T000000Z", T, T, T, 1) for r in (1, 2, 3)], schemas.INGEST_RUNS)
+    kinds = [("raw_json", "raw/{id}_{stamp}"), ("sprite", "badge/{id}_{stamp}"), ("report_csv", "{stamp}.csv")]
+    zones = spark.createDataFrame([("b", kind, None, key, "s", None) for kind, key in kinds], schemas.LAKE_ZONES)
+    line = lambda i, run: (i, run, 1, "1|n|1|2|3|a|#000000|#ffffff")
+    for lines in ([line(1, 1)], [line(2, 2)], [line(1, 1), line(3, 3)]):
+        spark.createDataFrame(lines, schemas.RECORD_LINES).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        ingest.start_batch_ingest(spark, f"{root}/source", lake, runs, zones, f"{root}/checkpoint").awaitTermination()
+    ingest.finish_batch_ingest(lake, runs, zones)
+    got = ingest.batch_ingest_result(lake).collect()
+    assert sorted((r.run_id, r.position) for r in got) == [(run, n) for run in (1, 2, 3) for n in (1, 2, 3)]
+    assert lake.log().count() == 9
