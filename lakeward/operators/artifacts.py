@@ -183,14 +183,18 @@ def csv_field(value: Column) -> Column:
                   ).otherwise(text)
 
 
+def report_line() -> Column:
+    """A report row as one line of CSV, without its end."""
+    return F.concat_ws(",", *[csv_field(F.col(c)) for c in config.REPORT_HEADER])
+
+
 def assemble_report(rows: DataFrame) -> DataFrame:
     """One CSV text per run: header, then the rows in position order, LF-terminated.
 
     A report is one value by definition, so each run's rows meet in one
     group; only the short CSV lines (no object bytes) are collected.
     """
-    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in config.REPORT_HEADER])
-    per_line = rows.select("run_id", "position", line.alias("line"))
+    per_line = rows.select("run_id", "position", report_line().alias("line"))
     header = ",".join(config.REPORT_HEADER) + "\n"
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("position", "line"))),
                           lambda x: F.concat(x["line"], F.lit("\n")))

@@ -4,14 +4,16 @@ import datetime as dt
 import hashlib
 import os
 
+import pandas as pd
 import pytest
 
 from lakeward import schemas
 from lakeward.operators import catalog, merge, quality
+from lakeward.operators.artifacts import assemble_report, report_rows
 from lakeward.plans import maintenance, register
 from lakeward.plans.lake import Lake
 from lakeward.session import ensure_checkpoint_dir, fresh_path
-from lakeward.sinks.reports import sink_report_csv
+from lakeward.sinks.reports import _writer, sink_report_csv
 
 NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -76,16 +78,35 @@ def test_first_run_inserts_a_shared_key_and_the_last_one_updates_it(spark, lake,
 def test_reports_of_one_stamp_leave_the_last_runs_bytes(spark):
     ensure_checkpoint_dir(spark)
     root = fresh_path(spark, "reports")
-    rows = [(run, run, "reports", key, key, "report_csv", "text/csv", 3, 5, "made-up", f"run {run}".encode())
-            for run, key in ((1, "a.csv"), (3, "a.csv"), (2, "a.csv"), (4, "b.csv"))]
-    reports = spark.createDataFrame(rows, "run_id long, entity_id long, bucket_name string, object_key string, file_name string, "
-                                    "file_type string, mime_type string, position long, size_bytes long, source string, content binary")
-    assert sorted((r.run_id, r.rows) for r in sink_report_csv(reports, root).collect()) == [(n, 2) for n in (1, 2, 3, 4)]
-    for name, want in (("a.csv", b"run 3"), ("b.csv", b"run 4")):
+    rows = [{"run_id": run, "position": n, "kind": "report" if n == 3 else "raw", "bucket_name": "reports" if n == 3 else "b",
+             "object_key": key if n == 3 else f'{run}, "{n}"', "entity_id": run, "entity_name": "é" * run, "stamp": key, "file_type": "t"}
+            for run, key in ((1, "a.csv"), (3, "a.csv"), (2, "a.csv"), (4, "b.csv")) for n in (3, 2, 1)]
+    items = spark.createDataFrame(rows, "run_id long, position int, kind string, bucket_name string, object_key string, entity_id long, "
+                                  "entity_name string, stamp string, file_type string, file_name string, mime_type string, "
+                                  "size_bytes long, checksum_sha256 string, source string")
+    texts = {r.run_id: r.content.encode() for r in assemble_report(report_rows(items.where("kind = 'raw'"))).collect()}
+    got = sink_report_csv(items, root).collect()
+    assert sorted((r.run_id, r.rows, r.size_bytes) for r in got) == [(n, 2, len(texts[n])) for n in (1, 2, 3, 4)]
+    assert sorted(os.listdir(os.path.join(root, "reports"))) == ["a.csv", "b.csv"]
+    for name, want in (("a.csv", texts[3]), ("b.csv", texts[4])):
         with open(os.path.join(root, "reports", name), "rb") as file:
             assert file.read() == want
 
 
+def test_a_report_that_fails_half_way_leaves_no_file(tmp_path):
+    batch = pd.DataFrame({"run_id": [1], "line": ["x"], "bucket_name": ["b"], "object_key": ["r.csv"], "written": [True]})
+
+    def batches():
+        yield batch
+        raise OSError("lost")
+
+    with pytest.raises(OSError, match="lost"):
+        list(_writer(str(tmp_path))(batches()))
+    assert os.listdir(tmp_path / "b") == []
+    assert [r.size_bytes for r in pd.concat(_writer(str(tmp_path))([batch, batch])).itertuples()] == [
+        os.path.getsize(tmp_path / "b" / "r.csv")]
+
+
 def test_candidates_list_every_rule_they_break(spark, lake):
     good = hashlib.sha256(b"").hexdigest()
     rows = [candidate(1, 1, "ok", checksum_sha256=good), candidate(2, 1, "/up", size_bytes=-1, checksum_sha256=good.upper()),
