@@ -213,10 +213,21 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "key", "rank", "weight", F.struct("id", "n").alias("leader")).checkpoint()
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    first = (members.join(leaders, "key").where("id != leader.id").where(alike(F.col("n"), F.col("leader.n")))
-             .select(*ordered(F.col("id"), F.col("leader.id"))).distinct().checkpoint())
-    links = _fewer_links(_confirm(first, sets, whole, percent), leaders.select("leader.id").distinct())
-    roots = connected_components(links)
+    with_leaders = lambda rows, of, where: (
+        rows.join(of, "key").where("id != leader.id").where(where).where(alike(F.col("n"), F.col("leader.n")))
+        .select(*ordered(F.col("id"), F.col("leader.id"))).distinct())
+    # The first leader of a bucket joins most of its members.  The other leaders are compared only with members
+    # that are still in another component.
+    central = with_leaders(members, leaders.where("rank = 1"), F.lit(True)).checkpoint()
+    leader_ids = leaders.select("leader.id").distinct()
+    links = _fewer_links(_confirm(central, sets, whole, percent), leader_ids)
+    roots = connected_components(links).withColumnRenamed("node", "id")
+    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    others = leaders.where("rank > 1").select("key", "leader", "leader.id").join(roots, "id", "left").select(
+        "key", "leader", F.coalesce("root", "id").alias("leader_root"))
+    apart = with_leaders(placed, others, F.expr("root != leader_root")).join(central, ["a", "b"], "left_anti").checkpoint()
+    links = links.union(_fewer_links(_confirm(apart, sets, whole, percent), leader_ids))
+    first, roots = central.union(apart), connected_components(links)
 
     # What no leader has joined: members of one bucket that are still in different components.  A
     # bucket with at most one member that is no leader has nothing left to compare.  Buckets whose
