@@ -3,7 +3,8 @@
 1. Every document becomes its set of word shingles and, from it, a SetSketch: registers
    that hold exponentially spaced, truncated minima.
 2. Equal sets are merged.  Each band of register values is a bucket key.
-3. In each bucket, members are first compared with a few leaders only.  Those
+3. In each bucket, members are first compared with one leader, and then with a few
+   others that are in another component.  Those
    then still in different components are compared where they differ from the
    first leader in the same rare shingles.  So a bucket of thousands of copies
    costs thousands of comparisons, not millions.
@@ -139,19 +140,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int)
     return both.where(F.col("shared") * 100 >= union * percent).select("a", "b").checkpoint()
 
 
-def _fewer_links(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Links that give the same components as ``links``, of which each has a leader at one end at least.
-
-    Leaders are joined among themselves first.  Then a text needs only one link to each group of
-    joined leaders, however many of these it is similar to.
-    """
-    among = links.join(leaders.toDF("a"), "a", "left_semi").join(leaders.toDF("b"), "b", "left_semi")
-    roots = connected_components(among)
-    moved = (links.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-             .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
-    return moved.where("a != b").distinct().union(roots.toDF("a", "b")).checkpoint()
-
-
 def _pairs_around_pivots(rest: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different roots around one pivot that may be similar enough.
 
@@ -219,20 +207,20 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # The first leader of a bucket joins most of its members.  The other leaders are compared only with members
     # that are still in another component.
     central = with_leaders(members, leaders.where("rank = 1"), F.lit(True)).checkpoint()
-    leader_ids = leaders.select("leader.id").distinct()
-    links = _fewer_links(_confirm(central, sets, whole, percent), leader_ids)
+    links = _confirm(central, sets, whole, percent)
     roots = connected_components(links).withColumnRenamed("node", "id")
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     others = leaders.where("rank > 1").select("key", "leader", "leader.id").join(roots, "id", "left").select(
         "key", "leader", F.coalesce("root", "id").alias("leader_root"))
     apart = with_leaders(placed, others, F.expr("root != leader_root")).join(central, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_fewer_links(_confirm(apart, sets, whole, percent), leader_ids))
-    first, roots = central.union(apart), connected_components(links)
+    first, joined = central.union(apart), _confirm(apart, sets, whole, percent)
+    if not joined.isEmpty():
+        links = links.union(joined)
+        roots = connected_components(links).withColumnRenamed("node", "id")
 
     # What no leader has joined: members of one bucket that are still in different components.  A
     # bucket with at most one member that is no leader has nothing left to compare.  Buckets whose
     # first leaders are in one component share a pivot, the most central of these leaders.
-    roots = roots.withColumnRenamed("node", "id")
     first_leaders = leaders.where("rank = 1").select("key", "weight", "leader.id").join(roots, "id", "left").select(
         "key", F.struct("weight", "id").alias("central"), F.coalesce("root", "id").alias("pivot_root"))
     pivots = first_leaders.groupBy("pivot_root").agg(F.max("central")["id"].alias("pivot"))
