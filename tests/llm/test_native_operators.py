@@ -70,6 +70,17 @@ def test_context_and_checksums_add_spans_and_redaction_replaces_them(spark):
     assert got == ["call [phone] now", texts[1], "pay [iban] or GB83 WEST 1234 5698 7654 32", "mail é@x [email], ip [ip].", None, texts[5]]
 
 
+def test_texts_with_thousands_of_matches_are_searched_and_redacted_whole(spark):
+    # Made-up addresses and numbers.
+    said = "".join(f"é mail u{i}@host{i % 7}.org or call (212) 555-{i % 10_000:04d}, not +1 988 555 {i % 10_000:04d}; " for i in range(6000))
+    docs = spark.createDataFrame([(1, said)], "doc_id int, text string")
+    found = pii.find_personal_data(docs).first()
+    assert [(s.kind, s.start, s.end) for s in found.base_spans] == _plain_spans(said)
+    assert len(found.spans) == 18_000 and all(said[s.start] in "u(+" for s in found.spans)
+    clean = re.sub(r"\(212\) 555-\d{4}|\+1 988 555 \d{4}", "[phone]", re.sub(PLAIN["email"], "[email]", said))
+    assert pii.redact(docs).first().text == clean
+
+
 def test_reparameterised_question_is_found_and_mere_shape_is_not(spark):
     ensure_checkpoint_dir(spark)
     item = "A train with 40 wagons leaves Arlow at noon and each of the 40 wagons carries 12 kg of grain"
