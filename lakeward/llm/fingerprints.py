@@ -8,7 +8,6 @@ stand.  The smallest hashed names of the upper levels are the fingerprint.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -16,9 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from lakeward._executor import ship_module
+from lakeward.llm.packed_text import pack, unpack
 
 ship_module(__name__)
 
@@ -140,13 +139,6 @@ def with_next(rows: DataFrame, parts: int) -> DataFrame:
     return placed.withColumn("next", F.lead(F.struct(*rows.columns)).over(window)).where("_at.copy = 0").drop("_at")
 
 
-@F.pandas_udf(BinaryType())
-def _packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Texts compressed for the shuffle, which takes a third off what Spark's own fast compression leaves."""
-    for texts in batches:
-        yield pd.Series([zlib.compress(t.encode(), 1) for t in texts], dtype=object)
-
-
 def compare_edited(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a copy whose second half comes from the next document.
 
@@ -154,16 +146,15 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     gives no rows.
     """
     spark = docs.sparkSession
-    packed = fingerprint_documents(docs).select("doc_id", _packed("text").alias("packed"), "fingerprint")
+    packed = fingerprint_documents(docs).select("doc_id", pack("text").alias("packed"), "fingerprint")
     paired = with_next(packed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = lambda b: np.frombuffer(b, np.uint64)
-        unpack = lambda packed: [zlib.decompress(b).decode() for b in packed]
         for rows in batches:
-            texts = unpack(rows["packed"])
+            texts, following = ([unpack(p).decode() for p in rows[c]] for c in ("packed", "next_packed"))
             halves = [len(t) // 2 for t in texts]
-            edited = [t[:len(t) - h] + n[:h] for t, n, h in zip(texts, unpack(rows["next_packed"]), halves)]
+            edited = [t[:len(t) - h] + n[:h] for t, n, h in zip(texts, following, halves)]
             own, changed = [read(b) for b in rows["fingerprint"]], in_parts(edited)
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"], "n_chars": [len(t) for t in texts],

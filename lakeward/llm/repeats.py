@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward._executor import ship_module
+from lakeward.llm.packed_text import pack, unpack
 from lakeward.session import fresh_path
 
 ship_module(__name__)
@@ -166,8 +167,8 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for start in range(0, len(rows), 500):
             part, found = rows[start:start + 500], []
-            for doc_id, text, probes in zip(part["doc_id"], part["text"], part["probes"]):
-                passages = _signed(rolling_hashes(_bytes(text), (LENGTH,))[0])
+            for doc_id, packed, probes in zip(part["doc_id"], part["packed"], part["probes"]):
+                passages = _signed(rolling_hashes(np.frombuffer(unpack(packed), np.uint8), (LENGTH,))[0])
                 for p in probes:
                     first, last = block_places(p["ahead"], p["size"], p["block"])
                     at = np.arange(p["start"] + first, p["start"] + last)
@@ -179,8 +180,8 @@ def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = []
-        for doc_id, text, repeated in zip(rows["doc_id"], rows["text"], rows["repeated"]):
-            data = _bytes(text)
+        for doc_id, packed, repeated in zip(rows["doc_id"], rows["packed"], rows["repeated"]):
+            data = np.frombuffer(unpack(packed), np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
             for r in repeated if repeated is not None else ():
                 edge[r["start"]] += 1
@@ -224,7 +225,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     alike = blocks.groupBy("trigger", "block", "anchor").agg(F.count("*").alias("n")).where("n > 1")
     examples = blocks.join(alike, ["trigger", "block", "anchor"], "left_semi").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size", "ahead", "block", "trigger", "phrases")).alias("probes"))
-    passages = _saved(docs.join(examples, "doc_id").mapInPandas(
+    packed = docs.select("doc_id", pack("text").alias("packed"))
+    passages = _saved(packed.join(examples, "doc_id").mapInPandas(
         _passages, "doc_id long, start int, trigger long, passage long, phrases long"))
     again = passages.groupBy("trigger", "passage").agg(F.sum("phrases").alias("n")).where("n > 1")
     # Phrases that occur again are removed whole, so single passages matter only in the others.
@@ -232,5 +234,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "doc_id", "start", F.lit(1).alias("size"))
     whole = found.join(counted.where("phrases > 1"), ["trigger", "phrase"], "left_semi").select("doc_id", "start", "size")
     repeated = whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeated"))
-    return docs.join(repeated, "doc_id", "left").mapInPandas(
+    return packed.join(repeated, "doc_id", "left").mapInPandas(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
