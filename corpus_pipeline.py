@@ -3,6 +3,11 @@
 ``run`` applies them to the documents of a folder; each stage's result is
 written to the shared work folder and read again, so that a lost executor costs
 one stage at most.
+
+A null text counts as an empty one: the classifier judges it, and no later stage
+drops it.  Repeated rows of one document stay or go together.  An empty table
+gives an empty result, and without labels or benchmark items nothing is dropped
+for them.
 """
 
 from __future__ import annotations
