@@ -37,6 +37,8 @@ BASE, RATE, TOP = 1.001, 20.0, 65_535
 HOPELESS = 14.0
 # Members of a bucket that all its others are compared with first.
 LEADERS = 8
+# New links are few when there are so many times more old ones.
+FEW_LINKS = 100
 _BLOCK = 4096
 
 
@@ -208,15 +210,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # that are still in another component.
     central = with_leaders(members, leaders.where("rank = 1"), F.lit(True)).checkpoint()
     links = _confirm(central, sets, whole, percent)
-    roots = connected_components(links).withColumnRenamed("node", "id")
+    roots = connected_components(links).toDF("id", "root")
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     others = leaders.where("rank > 1").select("key", "leader", "leader.id").join(roots, "id", "left").select(
         "key", "leader", F.coalesce("root", "id").alias("leader_root"))
     apart = with_leaders(placed, others, F.expr("root != leader_root")).join(central, ["a", "b"], "left_anti").checkpoint()
-    first, joined = central.union(apart), _confirm(apart, sets, whole, percent)
-    if not joined.isEmpty():
-        links = links.union(joined)
-        roots = connected_components(links).withColumnRenamed("node", "id")
+    first, new = central.union(apart), _confirm(apart, sets, whole, percent)
+    # A few new links wait for the last search: they would spare fewer comparisons than a search costs.
+    if new.count() * FEW_LINKS > links.count():
+        roots, new = connected_components(roots.union(new)).toDF("id", "root"), new.limit(0)
 
     # What no leader has joined: members of one bucket that are still in different components.  A
     # bucket with at most one member that is no leader has nothing left to compare.  Buckets whose
@@ -229,9 +231,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("pivot", "pivot_root", "id", "n", F.coalesce("root", "id").alias("root")).distinct().checkpoint())
     rest = rooted.join(rooted.where("root != pivot_root").select("pivot").distinct(), "pivot", "left_semi").where("id != pivot")
     second = _pairs_around_pivots(rest, whole, percent).join(first, ["a", "b"], "left_anti")
-    more = _confirm(second, sets, whole, percent)
-    if not more.isEmpty():
-        roots = connected_components(links.union(more)).withColumnRenamed("node", "id")
+    new = new.union(_confirm(second, sets, whole, percent))
+    if not new.isEmpty():
+        roots = connected_components(roots.union(new)).toDF("id", "root")
 
     groups = groups.join(roots, "id", "left").select(
         "set_id", F.coalesce("root", "id").alias("component_id"))
