@@ -218,7 +218,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     first, new = central.union(apart), _confirm(apart, sets, whole, percent)
     # A few new links wait for the last search: they would spare fewer comparisons than a search costs.
     if new.count() * FEW_LINKS > links.count():
-        roots, new = connected_components(roots.union(new)).toDF("id", "root"), new.limit(0)
+        roots, new = connected_components(new.union(roots)).toDF("id", "root"), new.limit(0)
 
     # What no leader has joined: members of one bucket that are still in different components.  A
     # bucket with at most one member that is no leader has nothing left to compare.  Buckets whose
@@ -233,7 +233,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     second = _pairs_around_pivots(rest, whole, percent).join(first, ["a", "b"], "left_anti")
     new = new.union(_confirm(second, sets, whole, percent))
     if not new.isEmpty():
-        roots = connected_components(roots.union(new)).toDF("id", "root")
+        roots = connected_components(new.union(roots)).toDF("id", "root")
 
     groups = groups.join(roots, "id", "left").select(
         "set_id", F.coalesce("root", "id").alias("component_id"))
