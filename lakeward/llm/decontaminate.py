@@ -26,6 +26,7 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
          "oz", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "meters", "metres", "miles",
          "dollars", "euros", "percent")
 PUNCTUATION = ".,;:!?()[]{}<>\"'`*_~#&@|/\\-–—…«»„“”‘’¿¡"
+IN_WORD = r"[^\s" + "".join("\\" + mark for mark in PUNCTUATION) + "]"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 
@@ -44,7 +45,7 @@ def _tokens(words: str) -> Column:
     def token(word: Column, i: Column) -> Column:
         low = F.lower(word)
         return (F.when(_is_number(word), NUMBER)
-                .when(low.isin(*UNITS) & _is_number(F.get(words, i - 1)), UNIT)
+                .when(_is_number(F.get(words, i - 1)) & low.isin(*UNITS), UNIT)
                 .when(low != word, NAME).otherwise(low))
     return F.transform(words, token)
 
@@ -56,8 +57,9 @@ def _hashes(tokens: str | Column) -> Column:
 
 def _texts(rows: DataFrame, id_col: str) -> DataFrame:
     """(id, words, tokens) of texts with any word."""
-    words = rows.select(id_col, _words(F.coalesce(F.col("text"), F.lit(""))).alias("words"))
-    return words.where(F.size("words") > 0).select(id_col, "words", _tokens("words").alias("tokens"))
+    # The first character of a word tells; a condition on the words would have Spark split every text twice.
+    words = rows.where(F.col("text").rlike(IN_WORD)).select(id_col, _words(F.col("text")).alias("words"))
+    return words.select(id_col, "words", _tokens("words").alias("tokens"))
 
 
 def _goes_on(token: Column, i: Column) -> Column:
