@@ -96,7 +96,8 @@ def test_reparameterised_question_is_found_and_mere_shape_is_not(spark):
 def test_question_in_capitals_is_found(spark):
     ensure_checkpoint_dir(spark)
     item = "A train with 40 wagons leaves Arlow at noon and each of the wagons carries 12 kg of grain"
-    docs = spark.createDataFrame([(1, f"so then. {item.upper()} and so on"), (2, item.lower()), (3, "SOMETHING ELSE " * 9)],
+    docs = spark.createDataFrame([(1, f"so then. {item.upper()} and so on"), (2, item.lower()), (3, "SOMETHING ELSE " * 9),
+                                  (4, " ... -- «» \n"), (5, None), (6, "")],
                                  "doc_id int, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "Yes")], "item_id int, text string")
     assert {tuple(r) for r in decontaminate.find_contamination(docs, benchmark).collect()} == {(1, 7, 1.0), (2, 7, 1.0)}
