@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeward._executor import ship_module
 from lakeward.session import ensure_checkpoint_dir
-from lakeward.sinks.objects import TEMPORARY, filesystem_of
+from lakeward.sinks.objects import TEMPORARY, filesystem_of, stored_name
 
 ship_module(__name__)
 
@@ -39,7 +39,8 @@ def _lister(root: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                 for start in range(0, len(found), _ROWS):
                     part = found[start:start + _ROWS]
                     yield pd.DataFrame({
-                        "path": [i.path[len(base):].lstrip("/") for i in part],
+                        "path": (paths := [i.path[len(base):].lstrip("/") for i in part]),
+                        "name": [stored_name(path) for path in paths],
                         "is_folder": [i.type == fs.FileType.Directory for i in part],
                         "size_bytes": pd.array([i.size for i in part], "Int64"),
                         "modified_at": pd.to_datetime([i.mtime for i in part], utc=True)})
@@ -52,26 +53,31 @@ def _spread(df: DataFrame, rows: int) -> DataFrame:
     return df.repartition(max(min(rows, tasks), 1), "path")
 
 
-def list_lake_root(spark: SparkSession, root: str) -> DataFrame:
-    """``bucket_name, object_key, size_bytes, modified_at`` of every object below a lake root.
-
-    The first folder below the root is the bucket.  A root that does not exist has no objects.
-    """
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every object below a lake root, with the ``path`` at which it lies there."""
     ensure_checkpoint_dir(spark)
     folders, count, levels = spark.createDataFrame([("",)], "path string"), 1, []
     while count:
         found = _spread(folders, count).mapInPandas(
-            _lister(root), "path string, is_folder boolean, size_bytes long, modified_at timestamp").checkpoint()
+            _lister(root), "path string, name string, is_folder boolean, size_bytes long, modified_at timestamp").checkpoint()
         levels.append(found.where("not is_folder and contains(path, '/')"))
         folders = found.where(F.col("is_folder") & (F.col("path") != TABLES_FOLDER)).select("path")
         count = folders.count()
     files = reduce(DataFrame.union, levels)
-    return files.select(F.substring_index("path", "/", 1).alias("bucket_name"),
-                        F.substr("path", F.instr("path", "/") + 1).alias("object_key"), "size_bytes", "modified_at")
+    return files.select(F.substring_index("name", "/", 1).alias("bucket_name"),
+                        F.substr("name", F.instr("name", "/") + 1).alias("object_key"), "size_bytes", "modified_at", "path")
+
+
+def list_lake_root(spark: SparkSession, root: str) -> DataFrame:
+    """``bucket_name, object_key, size_bytes, modified_at`` of every object below a lake root.
+
+    The first folder below the root is the bucket.  A root that does not exist has no objects.
+    """
+    return _list_files(spark, root).drop("path")
 
 
 def _read_listed(listed: DataFrame, reader: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
-    return _spread(listed.withColumn("path", F.concat_ws("/", "bucket_name", "object_key")), listed.count()).mapInPandas(reader, schema)
+    return _spread(listed, listed.count()).mapInPandas(reader, schema)
 
 
 def scan_lake_root(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +102,7 @@ def scan_lake_root(spark: SparkSession, root: str) -> DataFrame:
                 rows.append((row.bucket_name, row.object_key, size, total.hexdigest(), row.modified_at))
             yield pd.DataFrame(rows, columns=["bucket_name", "object_key", "size_bytes", "checksum_sha256", "modified_at"])
 
-    return _read_listed(list_lake_root(spark, root), digest,
+    return _read_listed(_list_files(spark, root), digest,
                         "bucket_name string, object_key string, size_bytes long, checksum_sha256 string, modified_at timestamp")
 
 
@@ -120,5 +126,5 @@ def read_lake_root(spark: SparkSession, root: str) -> DataFrame:
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
-    return _read_listed(list_lake_root(spark, root), read,
+    return _read_listed(_list_files(spark, root), read,
                         "bucket_name string, object_key string, modified_at timestamp, content binary")

@@ -33,6 +33,19 @@ def test_every_stored_object_comes_back(spark, monkeypatch):
     assert all(abs(r.modified_at.timestamp() - now.timestamp()) < 600 for r in scanned)
 
 
+def test_names_longer_than_a_filesystem_allows_come_back(spark):
+    root = tempfile.mkdtemp(prefix="lakeward-lake-")
+    # Made-up names: long ones that begin alike, in several bytes a character, as folders, and some that look like their pieces.
+    keys = ["n" * 300, "n" * 301, "n" * 360, "é" * 200 + "/" + "x" * 256 + "/end", "é" * 200 + "/" + "x" * 256 + "y", "~last~", "~more~/~last~a", "b" * 255]
+    rows = [("raw", key, None, key.encode()) for key in keys]
+    written = sink_objects(spark.createDataFrame(rows, schemas.LAKE_OBJECTS), root).collect()
+    assert {(r.object_key, r.written, r.size_bytes) for r in written} == {(key, True, len(key.encode())) for key in keys}
+    assert {r.object_key for r in list_lake_root(spark, root).collect()} == set(keys)
+    assert sorted((r.object_key, bytes(r.content)) for r in read_lake_root(spark, root).collect()) == sorted((key, key.encode()) for key in keys)
+    assert {(r.object_key, r.checksum_sha256) for r in scan_lake_root(spark, root).collect()} == {
+        (key, hashlib.sha256(key.encode()).hexdigest()) for key in keys}
+
+
 def test_a_root_without_objects(spark):
     assert list_lake_root(spark, tempfile.mkdtemp(prefix="lakeward-lake-")).count() == 0
     assert scan_lake_root(spark, os.path.join(tempfile.mkdtemp(prefix="lakeward-lake-"), "missing")).count() == 0
