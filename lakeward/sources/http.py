@@ -26,6 +26,8 @@ ship_module(__name__)
 
 RESULT_SCHEMA = ("url string, http_status int, content_type string, body string, "
                  "attempts int, fetched_at timestamp")
+# URLs whose answers a task holds at once.
+_AT_ONCE = 500
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
 
@@ -62,8 +64,7 @@ class UrllibTransport:
 def _fetcher(transport_factory, max_attempts: int, backoff: float):
     def fetch_partition(batches):
         transport = transport_factory()
-        for batch in batches:
-            urls = list(batch["url"])
+        for urls in (list(batch["url"][start:start + _AT_ONCE]) for batch in batches for start in range(0, len(batch), _AT_ONCE)):
             final = {u: None for u in urls}
             attempts = {u: 0 for u in urls}
             pending = urls
