@@ -209,9 +209,11 @@ def merge_double_catalogued_files(lake: Lake, now: dt.datetime) -> DataFrame:
     ensure_checkpoint_dir(lake.spark)
     catalog, given_up, double = mg.merge_double_rows(lake.catalog(), now)
     if not double.isEmpty():
-        log = (lake.log().join(given_up, "file_id", "left")
-               .withColumn("file_id", F.coalesce("kept_id", "file_id")))
-        lake.publish(catalog=catalog, extras={"log_snapshot": log.select(*schemas.INGESTION_LOG.fieldNames())})
+        given_up, columns = given_up.checkpoint(), schemas.INGESTION_LOG.fieldNames()
+        hashes = given_up.select(F.xxhash64("file_id").alias("_hash")).distinct()
+        touched, untouched = mg.split_by_hash(lake.log().select(*columns), ["file_id"], hashes)
+        touched = touched.join(given_up, "file_id", "left").withColumn("file_id", F.coalesce("kept_id", "file_id"))
+        lake.publish(catalog=catalog, extras={"log_snapshot": untouched.unionByName(touched.select(*columns))})
     counts = lake.log().filter("file_id IS NOT NULL").groupBy("file_id").agg(F.count_distinct("log_id").alias("log_rows"))
     return lake.catalog().join(counts, "file_id", "left").fillna(0, subset=["log_rows"])
 
