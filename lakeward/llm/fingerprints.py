@@ -8,7 +8,7 @@ stand.  The smallest hashed names of the upper levels are the fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -24,13 +24,18 @@ ship_module(__name__)
 NAMES, LOWEST_LEVEL, LEVELS = 48, 2, 8
 # Few enough that the arrays stay in the processor's cache.
 _BATCH_CHARS = 50_000
+# So many documents are unpacked at once to be compared.
+_COMPARED = 500
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A finaliser that spreads 64-bit integers evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _PLACES = _mixed(np.arange(1, 1025, dtype=np.uint64))
@@ -40,15 +45,16 @@ def _joined(names: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[np
     """Names and texts of the phrases that begin at ``starts``."""
     at = np.flatnonzero(starts)
     place = np.arange(len(names)) - np.repeat(at, np.diff(np.append(at, len(names))))
-    return _mixed(np.add.reduceat(_mixed(names + _PLACES[place % len(_PLACES)]), at)), text[at]
+    return _mixed(np.add.reduceat(_mixed(names + _PLACES[place & (len(_PLACES) - 1)]), at)), text[at]
 
 
 def _toss(labels: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The lowest bit in which a label differs from the one before it, and that bit's value."""
+    """The lowest bit in which a label differs from the one before it, and that bit's value, in one byte."""
     before = np.concatenate([labels[:1], labels[:-1]])
-    differ = np.where(first, np.uint64(1), labels ^ before)
-    bit = np.frexp((differ & (~differ + np.uint64(1))).astype(np.float64))[1].astype(np.uint64) - np.uint64(1)
-    return bit * np.uint64(2) + ((labels >> bit) & np.uint64(1))
+    one = labels.dtype.type(1)
+    differ = np.where(first, one, labels ^ before)
+    bit = np.bitwise_count(~differ & (differ - one))
+    return bit * np.uint8(2) + ((labels >> bit) & one).astype(np.uint8)
 
 
 def _parse(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +84,8 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
         if level >= LOWEST_LEVEL:
             found.append((text, names))
     text, names = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((names, text))
+    order = np.argsort(names)
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     text, names = text[order], names[order]
     new = np.append(True, (text[1:] != text[:-1]) | (names[1:] != names[:-1]))
     text, names = text[new], names[new]
@@ -94,7 +101,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return float((np.isin(least, one) & np.isin(least, other)).mean())
 
 
-def in_parts(texts: list[str]) -> list[np.ndarray]:
+def in_parts(texts: Iterable[str]) -> list[np.ndarray]:
     """Fingerprints of many texts, computed for a bounded number of characters at a time."""
     out, part, size = [], [], 0
     for text in texts:
@@ -109,9 +116,8 @@ def in_parts(texts: list[str]) -> list[np.ndarray]:
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, text, fingerprint`` (the names as bytes); a null text counts as empty."""
     @F.pandas_udf("binary")
-    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([f.tobytes() for f in in_parts(texts.tolist())], dtype=object)
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([f.tobytes() for f in in_parts(texts)], dtype=object)
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", text.alias("text")).withColumn("fingerprint", fingerprint("text"))
@@ -151,7 +157,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = lambda b: np.frombuffer(b, np.uint64)
-        for rows in batches:
+        for rows in (batch[i:i + _COMPARED] for batch in batches for i in range(0, len(batch), _COMPARED)):
             texts, following = ([unpack(p).decode() for p in rows[c]] for c in ("packed", "next_packed"))
             halves = [len(t) // 2 for t in texts]
             edited = [t[:len(t) - h] + n[:h] for t, n, h in zip(texts, following, halves)]

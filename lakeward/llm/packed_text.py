@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -15,10 +14,9 @@ ship_module(__name__)
 
 
 @F.pandas_udf(BinaryType())
-def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def pack(texts: pd.Series) -> pd.Series:
     """Texts as compressed UTF-8; a null text is packed as an empty one."""
-    for texts in batches:
-        yield pd.Series([zlib.compress((t or "").encode(), 1) for t in texts], dtype=object)
+    return pd.Series([zlib.compress((t or "").encode(), 1) for t in texts], dtype=object)
 
 
 def unpack(packed: bytes) -> bytes:

@@ -119,6 +119,17 @@ def test_fingerprints_agree_inside_equal_passages(docs):
     assert fingerprints.likeness(one, moved) > 0.9 > 0.2 > fingerprints.likeness(one, other)
 
 
+def test_fingerprints_send_texts_to_python_once(docs, capsys):
+    fingerprints.compare_edited(docs[0]).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_fingerprints_compare_every_document_in_portions(docs, monkeypatch):
+    whole = sorted(fingerprints.compare_edited(docs[0]).collect())
+    monkeypatch.setattr(fingerprints, "_COMPARED", 2)
+    assert sorted(fingerprints.compare_edited(docs[0]).collect()) == whole and len(whole) == len(docs[1])
+
+
 @pytest.mark.parametrize("held", [1 << 18, 40])
 def test_language_model_equals_brute_force_over_all_pairs(spark, monkeypatch, held):
     ensure_checkpoint_dir(spark)
