@@ -2,19 +2,21 @@
 
 Counts of all word pairs, with Good-Turing discounts, give the probability of a
 word after the one before it; an exactly normalised back-off weight leads to
-single-word probabilities where a pair is unseen.  Pairs and words are
-partitioned tables that grow with the corpus.  Every task also holds the most
-frequent ones, so that no task has to gather all places of a common word.
+single-word probabilities where a pair is unseen.  Texts are sent once as pairs
+of short word codes to buckets of contexts, where pairs are counted and scored.
+The pairs of the most frequent contexts are spread over all buckets, so that no
+task has to gather all places of a common word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward._executor import ship_module
@@ -22,8 +24,10 @@ from lakeward.session import fresh_path
 
 ship_module(__name__)
 
-# At most so many words and pairs are sent to every task; the others are joined.
-HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 20
+# At most so many words are sent to every task; the others are joined.  A bucket gets about so many training pairs.
+HELD_WORDS, HELD_PAIRS = 1 << 18, 1 << 21
+# There are at least so many buckets, and so many texts are sent to them at once.
+_LEAST_BUCKETS, _TEXTS = 16, 1000
 # Pair counts above this need no discount.
 RELIABLE = 7
 # Ends every text, and is the context of its first word.
@@ -40,30 +44,21 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (contexts << np.uint64(1) | contexts >> np.uint64(63)) ^ words
 
 
-def _pair_key() -> Column:
-    """``_pair_keys`` of the columns ``context`` and ``word``."""
-    turned = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))
-    return turned.bitwiseXOR(F.col("word"))
-
-
 def _written(rows: DataFrame, label: str) -> DataFrame:
     path = fresh_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
-def _count_pairs(docs: DataFrame) -> DataFrame:
-    """(context, word, n) over all texts; each batch is summed before it is shuffled."""
+def _count_words(docs: DataFrame) -> DataFrame:
+    """(word, times) over all texts; each batch is summed before it is shuffled."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                words = np.concatenate([tokens(t) for t in rows["text"]])
-                contexts = np.roll(words, 1)  # each text follows an end
-                _, first, n = np.unique(_pair_keys(contexts, words), return_index=True, return_counts=True)
-                yield pd.DataFrame({"context": contexts[first].view(np.int64), "word": words[first].view(np.int64), "n": n})
+                words, n = np.unique(np.concatenate([tokens(t) for t in rows["text"]]), return_counts=True)
+                yield pd.DataFrame({"word": words.view(np.int64), "times": n})
 
-    return docs.select("text").mapInPandas(count, "context long, word long, n long").groupBy("context", "word").agg(
-        F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
 def _levels(counted: DataFrame) -> dict[int, int]:
@@ -100,25 +95,66 @@ def discounts(levels: dict[int, int]) -> np.ndarray:
     return np.where(good, found, 1 - 0.5 / np.maximum(r, 1))
 
 
-def _look_up(rows: DataFrame, key: str, words: DataFrame, held_from: int, *columns: str) -> DataFrame:
-    """``rows`` with ``columns`` of the word in ``key``; frequent words are sent to the rows."""
-    told = words.select(F.col("word").alias(key), "times", *columns)
-    frequent = F.broadcast(told.where(F.col("times") >= held_from).drop("times"))
-    others = told.where(F.col("times") < held_from).drop("times")
-    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(others, key))
-
-
 def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted array ``known``, else its length."""
     at = np.searchsorted(known, words)
     return np.where(known[np.minimum(at, len(known) - 1)] == words, at, len(known)) if len(known) else at
 
 
-def _sorted(rows: DataFrame) -> tuple[np.ndarray, ...]:
-    """The columns as arrays in the order of the first, a hash; the others get a last 0 for what is missing."""
-    keys, *values = (c.to_numpy() for c in rows.toArrow().columns)
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], *(np.append(v[order], 0) for v in values)
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, compressed with equal places of all values side by side."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+class _Codes:
+    """Short codes of the most frequent words, from 0 by falling frequency; any other word is its own code."""
+
+    def __init__(self, words: np.ndarray, times: np.ndarray):
+        order = np.argsort(-times, kind="stable")
+        self.words, self.times = np.append(words[order], np.uint64(0)), times[order]
+        self.code = np.argsort(self.words[:-1]).astype(np.uint64)
+        self.known = self.words[:-1][self.code.astype(np.int64)]
+
+    def encode(self, words: np.ndarray) -> np.ndarray:
+        at = _places(words, self.known)
+        return np.where(at < len(self.known), np.append(self.code, np.uint64(0))[at], words)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        held = codes < len(self.times)
+        return np.where(held, self.words[np.where(held, codes, 0).astype(np.int64)], codes)
+
+
+def _route(shared, buckets: int, wide: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Sends each place of a pair to the bucket of its context; the first ``wide`` codes have their pairs in all buckets."""
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for start in range(0, len(rows), _TEXTS):
+                some = rows.iloc[start:start + _TEXTS]
+                texts = [tokens(t) for t in some["text"]]
+                words = np.concatenate(texts)
+                codes = shared.value.encode(words)
+                contexts = np.roll(codes, 1)  # each text follows an end
+                bucket = (np.roll(words, 1) ^ np.where(contexts < wide, words, np.uint64(0))) % np.uint64(buckets)
+                bucket = bucket.astype(np.min_scalar_type(buckets))
+                order = np.argsort(bucket, kind="stable")
+                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
+                places = [len(t) for t in texts]
+                sent = [*(np.repeat(some[c].to_numpy(np.int64), places) for c in ("row", "doc_id")), contexts, codes]
+                parts = [[_pack(v) for v in np.split(values[order], ends[:-1])] for values in sent]
+                yield pd.DataFrame({"bucket": np.arange(buckets), **dict(zip(("row", "doc_id", "contexts", "words"), parts))})[
+                    np.diff(ends, prepend=0) > 0]
+    return route
+
+
+_ROUTED = "bucket long, row binary, doc_id binary, contexts binary, words binary"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -127,62 +163,102 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``score`` is the back-off model's log10 probability of the text and
     ``base_score`` that of add-one smoothed single words; both spread over the
     words of ``training`` and one unseen word.  Null and empty texts are one
-    end.  ``doc_id`` is unique.  Without training texts all words are unseen.
+    end.  Rows that share a ``doc_id`` are scored apart.  Without training texts all words are unseen.
     """
-    pairs = _written(_count_pairs(training), "word-pairs")
-    counted = _written(pairs.groupBy("word").agg(F.sum("n").alias("times")), "words")
+    counted = _written(_count_words(training), "words")
     n_train, n_words = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    spread = float(n_train + n_words + 1)
-    levels = _levels(pairs)
+    log_spread, spread = float(np.log10(n_train + n_words + 1)), float(n_train + n_words + 1)
     words_from = _held_from(_levels(counted.select(F.col("times").alias("n"))), HELD_WORDS)
-    pairs_from = _held_from(levels, HELD_PAIRS)
-
-    # What the seen pairs of a context leave to the unseen ones, over the single-word probability of those.
-    n = F.col("n")
-    factors = F.array(*[F.lit(float(f)) for f in discounts(levels)])
-    discounted = n * F.when(n <= RELIABLE, F.get(factors, F.least(n, F.lit(RELIABLE)).cast("int"))).otherwise(1.0)
-    single = counted.withColumn("plus", F.log10(F.col("times") + 1))
-    # A context without any discounted pair counts one occurrence more, so that unseen pairs stay possible.
-    total = F.sum("n") + F.when(F.min("n") > RELIABLE, 1).otherwise(0)
-    contexts = _look_up(pairs, "word", counted.withColumn("weight", F.col("times") + 1), words_from, "weight").groupBy(
-        F.col("context").alias("word")).agg(
-        F.log10(total).alias("log_total"),
-        F.log10((1 - F.sum(discounted) / total) / (1 - F.sum("weight") / spread)).alias("back_off"))
-    words = _written(single.join(contexts, "word"), "word-contexts")
-
-    def gains(some: DataFrame) -> DataFrame:
-        """(key, gain): how much more a seen pair says than backing off from it would."""
-        told = _look_up(_look_up(some, "word", words, words_from, "plus"), "context", words, words_from, "log_total", "back_off")
-        backed_off = F.col("back_off") + F.col("plus") - float(np.log10(spread))
-        return told.select(_pair_key().alias("key"), (F.log10(discounted) - F.col("log_total") - backed_off).alias("gain"))
-
-    shared = docs.sparkSession.sparkContext.broadcast((
-        *_sorted(words.where(F.col("times") >= words_from).select("word", "plus", "back_off")),
-        *_sorted(gains(pairs.where(n >= pairs_from)))))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held_words, plus, back_off, held_pairs, gain = shared.value
-        for rows in batches:
-            out = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                words = tokens(text)
-                keys = _pair_keys(np.roll(words, 1), words)
-                word_at, pair_at = _places(words, held_words), _places(keys, held_pairs)
-                base = float(plus[word_at].sum() - len(words) * np.log10(spread))
-                # Every word is a context once: the end is that of the first word.
-                total = base + float(back_off[word_at].sum() + gain[pair_at].sum())
-                missing = np.concatenate([words[word_at == len(held_words)], keys[pair_at == len(held_pairs)]])
-                out.append((doc_id, len(words), int((word_at < len(held_words)).sum()), base, total, missing.view(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "base_score", "score", "missing"])
-
-    scored = _written(docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, missing array<long>"), "scores")
-    rare = words.where(F.col("times") < words_from).select(
-        F.col("word").alias("key"), F.lit(1).alias("known"), F.col("plus").alias("base"), (F.col("plus") + F.col("back_off")).alias("more"))
-    rare = rare.union(gains(pairs.where(n < pairs_from)).select("key", F.lit(0), F.lit(0.0), "gain"))
-    added = scored.select("doc_id", F.explode("missing").alias("key")).join(rare, "key").groupBy("doc_id").agg(
-        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("more").alias("more_score"))
-    plus_more = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.drop("missing").join(added, "doc_id", "left").select(
-        "doc_id", "n_tokens", plus_more("n_known", "more_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-        plus_more("base_score", "more_base"), plus_more("score", "more_score"))
+    words, times = (c.to_numpy() for c in counted.where(F.col("times") >= words_from).toArrow().columns)
+    codes = _Codes(words.view(np.uint64), times)
+    shared = docs.sparkSession.sparkContext.broadcast(codes)
+    buckets = max(_LEAST_BUCKETS, n_train // HELD_PAIRS)
+    wide = int((codes.times * 4 * buckets > n_train).sum())
+    route = _route(shared, buckets, wide)
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        """The pairs of a bucket by context, and those whose words or contexts need counts from elsewhere."""
+        codes = shared.value
+        contexts, words = (np.concatenate([_unpack(v) for v in rows[c]]) for c in ("contexts", "words"))
+        _, first, n = np.unique(_pair_keys(codes.decode(contexts), codes.decode(words)), return_index=True, return_counts=True)
+        order = np.argsort(contexts[first], kind="stable")
+        contexts, words, n = contexts[first][order], words[first][order], n[order]
+        spread_out = contexts < wide
+        rare = np.unique(words[~spread_out & (words >= len(codes.times))])
+        asked = np.concatenate([codes.decode(words[spread_out]), rare]).view(np.int64)
+        return pd.DataFrame({
+            "bucket": rows["bucket"].iloc[:1], "contexts": [_pack(contexts)], "words": [_pack(words)], "n": [_pack(n)],
+            "levels": [np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)], "asked": [asked],
+            "after": [np.append(contexts[spread_out].view(np.int64), np.full(len(rare), -1))],
+            "seen": [np.append(n[spread_out], np.zeros(len(rare), np.int64))]})
+
+    pairs = _written(_numbered(training).mapInPandas(route, _ROUTED).drop("row", "doc_id").groupBy("bucket").applyInPandas(
+        count, "bucket long, contexts binary, words binary, n binary, levels array<long>, asked array<long>, after array<long>, "
+               "seen array<long>"), "word-pairs")
+    levels = pairs.select(F.posexplode("levels").alias("n", "pairs")).groupBy("n").agg(F.sum("pairs")).collect()
+    factors = np.append(discounts({n: found for n, found in levels if n <= RELIABLE + 1}), 1.0)
+
+    told = _written(pairs.select("bucket", F.inline(F.arrays_zip("asked", "after", "seen"))).withColumnRenamed("asked", "word").join(
+        counted, "word"), "pair-words")
+    n = F.col("seen")
+    discounted = n * F.get(F.array(*[F.lit(float(f)) for f in factors]), F.least(n, F.lit(RELIABLE + 1)).cast("int"))
+    sums = told.where("after >= 0").groupBy("after").agg(
+        F.sum(n).cast("double"), F.min(n).cast("double"), F.sum(discounted), F.sum(F.col("times") + 1).cast("double")).collect()
+
+    def weigh(total: np.ndarray, least: np.ndarray, kept: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of contexts: the logarithms of their counts, and of what their seen pairs leave to the unseen ones over
+        the single-word probability of those."""
+        # A context without any discounted pair counts one occurrence more, so that unseen pairs stay possible.
+        total = total + (least > RELIABLE)
+        return np.log10(total), np.log10((1 - kept / total) / (1 - weight / spread))
+
+    wide_total, wide_back_off = weigh(*np.array([row[1:] for row in sorted(sums)], float).reshape(-1, 4).T)
+
+    def score(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        """Sums over the places that each document has in a bucket.  Every word is a context once, and counted there."""
+        codes = shared.value
+        counts = rows[rows["n"].notna()]
+        contexts, words, n = (np.concatenate([np.zeros(0, np.uint64), *[_unpack(v) for v in counts[c]]]) for c in ("contexts", "words", "n"))
+        n = n.astype(np.int64)
+        rare = rare.sort_values("word", key=lambda w: w.astype(np.uint64))
+        held = words < len(codes.times)
+        times = np.empty(len(words))
+        times[held] = codes.times[words[held].astype(np.int64)]
+        times[~held] = rare["times"].to_numpy()[_places(words[~held], rare["word"].to_numpy().view(np.uint64))]
+        kept = n * factors[np.minimum(n, RELIABLE + 1)]
+
+        narrow = slice(np.searchsorted(contexts, np.uint64(wide)), None)
+        own, first, of = np.unique(contexts[narrow], return_index=True, return_inverse=True)
+        total = np.bincount(of, n[narrow], len(own))
+        least = np.minimum.reduceat(n[narrow], first) if len(own) else total
+        log_total, back_off = weigh(total, least, np.bincount(of, kept[narrow], len(own)), np.bincount(of, times[narrow] + 1, len(own)))
+        known = np.concatenate([np.arange(wide, dtype=np.uint64), own])
+        log_total, back_off = np.append(wide_total, log_total), np.concatenate([wide_back_off, back_off, [0.0]])
+        base = np.log10(np.concatenate([codes.times[:wide], total, [0]]) + 1) - log_spread
+
+        # How much more a seen pair says than backing off from it would.
+        at = np.searchsorted(known, contexts)
+        gain = np.log10(kept) - log_total[at] - back_off[at] - np.log10(times + 1) + log_spread
+        keys = _pair_keys(codes.decode(contexts), codes.decode(words))
+        order = np.argsort(keys)
+        keys, gain = keys[order], np.append(gain[order], 0.0)
+
+        out = []
+        for row in rows[rows["n"].isna()].itertuples():
+            contexts, words = _unpack(row.contexts), _unpack(row.words)
+            at, pair = _places(contexts, known), _places(_pair_keys(codes.decode(contexts), codes.decode(words)), keys)
+            ids, first, of = np.unique(_unpack(row.row).view(np.int64), return_index=True, return_inverse=True)
+            single = base[at]
+            out.append(pd.DataFrame({
+                "row": ids, "doc_id": _unpack(row.doc_id).view(np.int64)[first], "n_tokens": np.bincount(of), "n_known": np.bincount(of, at < len(known)).astype(np.int64),
+                "base_score": np.bincount(of, single), "score": np.bincount(of, single + back_off[at] + gain[pair])}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    routed = _numbered(docs).mapInPandas(route, _ROUTED).withColumn("n", F.lit(None).cast("binary"))
+    places = routed.unionByName(pairs.select("bucket", "contexts", "words", "n"), allowMissingColumns=True)
+    rare = told.where(F.col("times") < words_from).select("bucket", "word", "times")
+    scored = places.groupBy("bucket").cogroup(rare.groupBy("bucket")).applyInPandas(
+        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    whole = lambda name: F.sum(name).alias(name)
+    return scored.groupBy("row", "doc_id").agg(
+        whole("n_tokens"), whole("n_known"), F.lit(n_train).cast("long").alias("train_tokens"), whole("base_score"), whole("score")).drop("row")

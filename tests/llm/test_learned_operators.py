@@ -11,7 +11,7 @@ import pytest
 
 from lakeward.llm import fingerprints, language_model, near_duplicates, pieces, quality, repeats
 from lakeward.llm.components import connected_components
-from lakeward.session import ensure_checkpoint_dir
+from lakeward.session import ensure_checkpoint_dir, work_dir
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "so") for b in ("ran", "tel", "vis", "dor", "pum")]
 
@@ -164,6 +164,27 @@ def test_language_model_equals_brute_force_over_all_pairs(spark, monkeypatch, he
     assert got[5] > got[6] + 1
 
 
+def test_language_model_stores_a_few_bytes_per_word(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(language_model, "HELD_PAIRS", 1 << 14)
+    said = random.Random(5)
+    texts = [(i, " ".join(f"w{said.randrange(2000)}" for _ in range(500))) for i in range(400)]
+    frame, before = spark.createDataFrame(texts, "doc_id long, text string"), set(os.listdir(work_dir(spark)))
+    assert language_model.score_documents(frame, frame).count() == len(texts)
+    stored = [os.path.join(at, name) for new in set(os.listdir(work_dir(spark))) - before
+              for at, _, names in os.walk(os.path.join(work_dir(spark), new)) for name in names]
+    assert sum(map(os.path.getsize, stored)) < 6 * 500 * len(texts)
+
+
+def test_language_model_scores_copies_of_a_row_apart(docs):
+    frame, texts = docs
+    once, twice = ({}, {})
+    for into, rows in ((once, frame), (twice, frame.union(frame))):
+        for r in language_model.score_documents(rows, frame).collect():
+            into.setdefault(r.doc_id, []).append((r.n_tokens, r.n_known, round(r.score, 6)))
+    assert len(once) == len(texts) and twice == {i: found * 2 for i, found in once.items()}
+
+
 def test_language_model_counts(docs):
     frame, texts = docs
     words = {i: (t or "").lower().split() + [None] for i, t in texts.items()}
