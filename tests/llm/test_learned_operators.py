@@ -7,7 +7,9 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from lakeward.llm import fingerprints, language_model, near_duplicates, pieces, quality, repeats
 from lakeward.llm.components import connected_components
@@ -176,6 +178,23 @@ def test_language_model_stores_a_few_bytes_per_word(spark, monkeypatch):
     assert sum(map(os.path.getsize, stored)) < 6 * 500 * len(texts)
 
 
+def test_language_model_buckets_return_few_rows(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(language_model, "HELD_PAIRS", 1 << 10)
+    frame = spark.createDataFrame([(i, text(i, 200)) for i in range(600)], "doc_id long, text string").coalesce(1)
+    sums, n_train = language_model.sum_places(frame, frame)
+    buckets = n_train >> 10
+    assert buckets > 100 and sums.count() <= buckets
+    assert language_model.score_documents(frame, frame).where("n_tokens = 201 and n_known = 201").count() == 600
+
+
+def test_language_model_tells_words_apart_at_ascii_white_space():
+    texts = [f"{chr(i)}A{chr(i)}{chr(i)}b{chr(i)}" for i in range(256)] + ["É\u2003x", "", " ", None]
+    words, at, places = language_model.tokens(pa.array(texts))
+    hashed = [[xxhash.xxh64_intdigest(w, 1) for w in (t or "").encode().lower().split()] + [language_model.END] for t in texts]
+    assert [part.tolist() for part in np.split(words[at], np.cumsum(places)[:-1])] == hashed
+
+
 def test_language_model_scores_copies_of_a_row_apart(docs):
     frame, texts = docs
     once, twice = ({}, {})
